@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mixlens.plans import attribute as att
+from mixlens.plans import diagnostics as diag
 from mixlens.plans import outcomes as oc
 from mixlens.plans import prepare as prep
+from mixlens.plans import quality as qa
 from mixlens.plans import reports as rep
 from mixlens.schema import (
     ATTRIBUTED,
@@ -259,3 +261,157 @@ def campaign_id_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def touch_lag_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribution rows per campaign type and larger-lag bucket."""
     return rep.touch_lag_mix(_mix(spark, data_dir))
+
+
+# ---------------------------------------------------------------- data quality
+
+def event_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log rows the build would drop or misread, one row per broken rule."""
+    return qa.validation_flags(_log(spark, data_dir))
+
+
+def duplicate_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contact-opportunity pairs converted more than once."""
+    return qa.duplicate_conversions(_log(spark, data_dir))
+
+
+def opp_amount_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opportunities whose conversion rows disagree on the amount."""
+    return qa.opp_amount_conflicts(_log(spark, data_dir))
+
+
+def outcome_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated ids of the outcome table."""
+    return qa.outcome_id_conflicts(read_opp_info(spark, data_dir))
+
+
+def unmatched_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attributed opportunities without an outcome row."""
+    return qa.unmatched_outcomes(_mix(spark, data_dir), read_opp_info(spark, data_dir))
+
+
+def account_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contacts whose account type differs between rows."""
+    return qa.account_type_drift(_log(spark, data_dir))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late log rows arrive, per load month."""
+    return qa.late_arrivals(_log(spark, data_dir))
+
+
+# ---------------------------------------------------------------- diagnostics
+
+def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per stored event type."""
+    return diag.value_counts(_log(spark, data_dir), "event_type")
+
+
+def campaign_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per campaign type."""
+    return diag.value_counts(_log(spark, data_dir), "campaign_type")
+
+
+def outcome_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment and reseller frequencies among fetched outcome rows."""
+    return diag.stacked_value_counts(outcome_lookup(spark, data_dir), ["customer_segment_c", "alliance_resell"])
+
+
+def slicer_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw stage names in the flat export."""
+    return diag.value_counts(_slicer(spark, data_dir), "stage_name")
+
+
+def id_null_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows by which of lead id and contact id are missing."""
+    return diag.id_null_patterns(_log(spark, data_dir))
+
+
+def _stages(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    log = _log(spark, data_dir)
+    pairs, touch_rows = prep.opp_contacts(log), prep.touches(log)
+    mix = att.campaign_mix(touch_rows, pairs)
+    return {
+        "event_log": log,
+        "opp_contacts": pairs,
+        "touches": touch_rows,
+        "contact_only_mix": att.contact_only_mix(touch_rows, pairs),
+        "attribute_in_window": att.attribute_in_window(touch_rows, pairs),
+        "link_touches": att.link_touches(touch_rows, pairs),
+        "campaign_mix": mix,
+        "customer_prospect_pairs": att.customer_prospect_pairs(mix),
+    }
+
+
+def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts after each stage of the build."""
+    st = _stages(spark, data_dir)
+    names = ["event_log", "opp_contacts", "touches", "contact_only_mix", "attribute_in_window", "link_touches", "campaign_mix"]
+    return diag.stage_sizes([(n, st[n]) for n in names])
+
+
+def entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct opportunities, campaigns, contacts and leads per attribution stage."""
+    st = _stages(spark, data_dir)
+    names = ["contact_only_mix", "attribute_in_window", "link_touches", "campaign_mix", "customer_prospect_pairs"]
+    return diag.entity_counts([(n, st[n]) for n in names])
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, row count, null count and first value of each log column."""
+    return diag.column_profile(_log(spark, data_dir))
+
+
+def partner_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetched outcome rows per active alliance partner."""
+    return diag.partner_ranking(outcome_lookup(spark, data_dir))
+
+
+def rank_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs per account type and contact rank."""
+    return diag.rank_counts(_pairs(spark, data_dir))
+
+
+def timely_rank_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timely conversions per contact rank."""
+    return diag.timely_rank_counts(_pairs(spark, data_dir))
+
+
+def max_rank_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opportunities per highest contact rank."""
+    return diag.max_rank_distribution(_pairs(spark, data_dir))
+
+
+def contacts_per_opp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opportunities per number of primary contacts."""
+    return diag.contacts_per_opp(prep.primary_contacts(_pairs(spark, data_dir)))
+
+
+def lag_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and median conversion lag per contact rank."""
+    return diag.lag_by_rank(_pairs(spark, data_dir))
+
+
+def late_lag_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lag spread of late first contacts."""
+    return diag.late_lag_stats(_pairs(spark, data_dir))
+
+
+def lag_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot figures of the conversion lag per contact rank."""
+    return diag.lag_box_stats(_pairs(spark, data_dir))
+
+
+def opp_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opportunity count and amount under three contact selections."""
+    return diag.opp_totals(_pairs(spark, data_dir))
+
+
+def timely_customer_prospect_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opportunity count and amount with a timely Customer or Prospect conversion."""
+    return diag.timely_customer_prospect_totals(_pairs(spark, data_dir))
+
+
+def conversion_lag_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversions per account type and lag bucket."""
+    return diag.conversion_lag_buckets(_pairs(spark, data_dir))
