@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mixlens.plans import approx as apx
 from mixlens.plans import attribute as att
 from mixlens.plans import diagnostics as diag
+from mixlens.plans import identity, ingest, propensity
+from mixlens.plans import refresh as rf
 from mixlens.plans import outcomes as oc
 from mixlens.plans import prepare as prep
 from mixlens.plans import quality as qa
@@ -27,7 +30,10 @@ from mixlens.schema import (
     SLICER,
     TOUCHES,
 )
-from mixlens.sources import read_crm_events, read_opp_info
+from mixlens.session import checkpoint_root
+from mixlens.sources import read_crm_events, read_export_text, read_opp_info
+from mixlens.sources.sinks import new_run_id, read_current
+from mixlens.streaming.incremental import IncrementalAttribution, TouchCountsStream, log_stream, run_to_completion
 
 
 # ---------------------------------------------------------------- shared inputs
@@ -415,3 +421,83 @@ def timely_customer_prospect_totals(spark: SparkSession, data_dir: str) -> DataF
 def conversion_lag_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversions per account type and lag bucket."""
     return diag.conversion_lag_buckets(_pairs(spark, data_dir))
+
+
+# ---------------------------------------------------------------- raw export
+
+def event_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw text export typed by column name."""
+    return ingest.type_export(read_export_text(spark, data_dir))
+
+
+def extra_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guessed types of the export's undeclared columns."""
+    return ingest.infer_column_types(read_export_text(spark, data_dir))
+
+
+# ---------------------------------------------------------------- approximate and learned
+
+def approx_scorecard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scorecard counts from distinct-count sketches."""
+    return apx.approx_scorecard_counts(_qualified(spark, data_dir))
+
+
+def approx_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct persons per campaign."""
+    return apx.approx_campaign_reach(_touches(spark, data_dir))
+
+
+def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate lag quartiles per contact rank."""
+    return apx.approx_lag_quantiles(_pairs(spark, data_dir))
+
+
+def person_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lead and contact ids grouped by person."""
+    return identity.person_identity_groups(spark, _log(spark, data_dir))
+
+
+def win_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated chance of winning for each open attributed opportunity."""
+    mix = _mix(spark, data_dir)
+    return propensity.win_propensity(oc.campaign_mix_outcomes(mix, read_opp_info(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_root(spark: SparkSession, name: str) -> str:
+    return f"{checkpoint_root(spark).rstrip('/')}/mixlens-{name}-{new_run_id()}"
+
+
+def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    schema = _log(spark, data_dir).schema
+    return log_stream(spark, data_dir, schema, file_glob="crm_events*.parquet")
+
+
+def campaign_mix_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attribution table maintained from the log read as a stream, after all rows arrived."""
+    job = IncrementalAttribution(_stream_root(spark, "campaign-mix"))
+    run_to_completion(job.start(_log_stream(spark, data_dir)))
+    return read_current(spark, job.root, "campaign_mix")
+
+
+def opp_contacts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The contact-opportunity table maintained from the streaming log."""
+    job = IncrementalAttribution(_stream_root(spark, "opp-contacts"))
+    run_to_completion(job.start(_log_stream(spark, data_dir)))
+    return read_current(spark, job.root, "opp_contacts")
+
+
+def touch_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily touch counts per campaign maintained from the streaming log."""
+    job = TouchCountsStream(_stream_root(spark, "touch-counts"))
+    run_to_completion(job.start(_log_stream(spark, data_dir)))
+    return read_current(spark, job.root, "touch_counts")
+
+
+# ---------------------------------------------------------------- end to end
+
+def attribution_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild and write the attribution table, flat export and scorecards; one row per output."""
+    root = f"{checkpoint_root(spark).rstrip('/')}/mixlens-refresh-{new_run_id()}"
+    return rf.attribution_refresh(spark, _log(spark, data_dir), read_opp_info(spark, data_dir), root)

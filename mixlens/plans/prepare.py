@@ -60,20 +60,26 @@ def campaign_events(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return log.filter(F.col("campaign_id").isNotNull() & year_at_least("event_date", rules.first_year))
 
 
-def opp_contacts(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per (contact_id, opp_id) with conversion lag, lag bucket and ranks.
+# Log columns each table keeps from a first row, besides its key and event_row.
+CONVERSION_FIELDS = ("opp_amount", "opp_created_date", "event_date", "opportunity_source", "account_type", "keyplayer_role")
+TOUCH_FIELDS = ("event_date", "campaign_type", "account_type")
 
-    The pair's first conversion row (lowest ``event_row``) decides its date.
-    ``contact_rank`` orders the opportunity's contacts by conversion date with
-    ties sharing the lowest rank; ``acc_type_cont_rank`` does the same within
-    each account type.  Keeps the internal column ``conv_row``.
-    """
-    conv = conversion_events(log, rules).select(
-        "contact_id", "opp_id", "opp_amount", "opp_created_date", "event_date",
-        "opportunity_source", "account_type", "keyplayer_role", "event_row",
+
+def conversion_rows(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Conversion rows reduced to the pair key, the kept fields and ``event_row``."""
+    return conversion_events(log, rules).select("contact_id", "opp_id", *CONVERSION_FIELDS, "event_row")
+
+
+def touch_event_rows(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Campaign rows reduced to the touch key (event type lower-cased), the kept fields and ``event_row``."""
+    return campaign_events(log, rules).select(
+        "campaign_id", "lead_id", "contact_id", F.lower("event_type").alias("event_type"), *TOUCH_FIELDS, "event_row"
     )
-    pairs = first_per_key(conv, ["contact_id", "opp_id"], ["event_row"])
-    pairs = pairs.select(
+
+
+def pairs_from_first_rows(first: DataFrame) -> DataFrame:
+    """Finish ``opp_contacts`` from one conversion row per (contact_id, opp_id)."""
+    pairs = first.select(
         "contact_id",
         "opp_id",
         "opp_amount",
@@ -94,17 +100,8 @@ def opp_contacts(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return pairs.select(*OPP_CONTACTS, "conv_row")
 
 
-def touches(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per campaign membership: (campaign, contact, lead, lower-cased event type).
-
-    Conversion rows that carry a campaign id count as touches too.  Keeps the
-    internal column ``touch_row``, the log row that was kept.
-    """
-    ev = campaign_events(log, rules).select(
-        "campaign_id", "lead_id", "contact_id", F.lower("event_type").alias("event_type"),
-        "event_date", "campaign_type", "account_type", "event_row",
-    )
-    first = first_per_key(ev, list(TOUCH_KEY), ["event_row"])
+def touches_from_first_rows(first: DataFrame) -> DataFrame:
+    """Finish ``touches`` from one campaign row per touch key."""
     out = first.select(
         "campaign_id", "lead_id", "contact_id", "event_type",
         utc_date("event_date").alias("campaign_date"), "campaign_type", "account_type",
@@ -113,6 +110,27 @@ def touches(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return out.select(*TOUCHES, "touch_row")
 
 
+def opp_contacts(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per (contact_id, opp_id) with conversion lag, lag bucket and ranks.
+
+    The pair's first conversion row (lowest ``event_row``) decides its date.
+    ``contact_rank`` orders the opportunity's contacts by conversion date with
+    ties sharing the lowest rank; ``acc_type_cont_rank`` does the same within
+    each account type.  Keeps the internal column ``conv_row``.
+    """
+    first = first_per_key(conversion_rows(log, rules), ["contact_id", "opp_id"], ["event_row"])
+    return pairs_from_first_rows(first)
+
+
+def touches(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per campaign membership: (campaign, contact, lead, lower-cased event type).
+
+    Conversion rows that carry a campaign id count as touches too.  Keeps the
+    internal column ``touch_row``, the log row that was kept.
+    """
+    return touches_from_first_rows(first_per_key(touch_event_rows(log, rules), list(TOUCH_KEY), ["event_row"]))
+
+
 def touches_of_type(touch_rows: DataFrame, event_type: str = DEFAULT_RULES.contact_touch_type) -> DataFrame:
     """Touches of one kind: ``campaign as contact`` by default, or ``campaign as lead``."""
     return touch_rows.filter(F.col("event_type") == F.lit(event_type.lower()))
