@@ -72,7 +72,7 @@ def reads_as_double(t: Column) -> Column:
 
 
 def reads_as_date(t: Column) -> Column:
-    return t.rlike(DATE_ONLY) & F.try_to_date(t, F.lit("yyyy-MM-dd")).isNotNull()
+    return t.rlike(DATE_ONLY) & F.try_to_date(t, "yyyy-MM-dd").isNotNull()
 
 
 def reads_as_timestamp(t: Column) -> Column:
