@@ -26,9 +26,12 @@ def link_touches(touch_rows: DataFrame, pairs: DataFrame) -> DataFrame:
     """Every touch with every opportunity of its contact; unmatched touches stay once.
 
     Keeps the touch's own ``account_type``.  Touches without a contact cannot
-    match and skip the shuffle.  Keeps the internal ``touch_row``.
+    match and are spread over partitions by their log row.  Keeps the
+    internal ``touch_row``.
     """
-    linked = left_join_on_nonnull_key(touch_rows.select(*TOUCHES, "touch_row"), _linkable(pairs), "contact_id")
+    linked = left_join_on_nonnull_key(
+        touch_rows.select(*TOUCHES, "touch_row"), _linkable(pairs), "contact_id", salt="touch_row"
+    )
     linked = linked.withColumn("opp_cr_to_conv_cat", label_missing("opp_cr_to_conv_cat"))
     return linked.select(*LINKED, "touch_row")
 

@@ -1,9 +1,9 @@
 """Adding each opportunity's outcome from the sales database.
 
 The outcome table is keyed by opportunity id but may repeat an id; every
-matching row gives one output row.  Rows without an opportunity skip the
-shuffle, and Spark's adaptive execution broadcasts the outcome side when its
-measured size is under the broadcast threshold.
+matching row gives one output row.  Rows without an opportunity are spread
+over partitions instead of sharing one, and Spark broadcasts the outcome
+side only when its measured size is under the broadcast threshold.
 """
 
 from __future__ import annotations
@@ -23,9 +23,15 @@ def outcome_rows(opp_info: DataFrame) -> DataFrame:
     return opp_info.select(*[F.to_date("close_date").alias(c) if c == "close_date" else c for c in OPP_INFO])
 
 
-def with_outcomes(df: DataFrame, opp_info: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Append the outcome, status, close and creation periods and the alliance flag."""
-    joined = left_join_on_nonnull_key(df, outcome_rows(opp_info), "opp_id", right_key="id")
+def with_outcomes(
+    df: DataFrame, opp_info: DataFrame, rules: Rules = DEFAULT_RULES, salt: str = "touch_row"
+) -> DataFrame:
+    """Append the outcome, status, close and creation periods and the alliance flag.
+
+    ``salt`` names a column that spreads rows without an opportunity over
+    partitions.
+    """
+    joined = left_join_on_nonnull_key(df, outcome_rows(opp_info), "opp_id", right_key="id", salt=salt)
     return joined.withColumns(
         {
             "op_status": opp_status("stage_name", rules.won_stage, rules.lost_stages),

@@ -118,8 +118,10 @@ def opp_contacts(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     ties sharing the lowest rank; ``acc_type_cont_rank`` does the same within
     each account type.  Keeps the internal column ``conv_row``.
     """
-    first = first_per_key(conversion_rows(log, rules), ["contact_id", "opp_id"], ["event_row"])
-    return pairs_from_first_rows(first)
+    # One hash partitioning by opportunity serves the deduplication and both
+    # rank windows; an opportunity has only as many rows as conversions.
+    conv = conversion_rows(log, rules).repartition("opp_id")
+    return pairs_from_first_rows(first_per_key(conv, ["contact_id", "opp_id"], ["event_row"]))
 
 
 def touches(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mixlens.functions import count_distinct_with_null, ratio, strict_sum, strict_sum_where
@@ -141,24 +141,24 @@ def same_year_campaign_amounts(qualified_rows: DataFrame, rules: Rules = DEFAULT
     return created_won_table(first_rows(qualified_rows), ["create_date_yr"], rules, same_year_camp=True)
 
 
-def _amount_open(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Sum over opportunities of each one's largest non-null amount; null opp ids skipped."""
-    per_opp = rows.filter(F.col("opp_id").isNotNull()).groupBy(*by, "opp_id").agg(F.max("opp_amount").alias("amt"))
-    return per_opp.groupBy(*by).agg(strict_sum("amt").alias("amount_open"), F.lit(True).alias("_has_opp"))
-
-
-def _null_safe_join(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:
-    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in by], *[c for c in right.columns if c not in by])
-    cond = [left[c].eqNullSafe(r[f"_r_{c}"]) for c in by]
-    return left.join(r, on=cond, how="left").drop(*[f"_r_{c}" for c in by])
-
-
 def scorecard_table(rows: DataFrame, by: Sequence[str], count_campaigns: bool = True) -> DataFrame:
     """Distinct campaigns, leads, contacts and opportunities per ``by``, with amount and yields.
 
-    Both aggregates are small (one row per group), so joining them back costs
-    nothing; the heavy work is the map-side combined distinct counting.
+    ``amount_open`` sums each opportunity's largest non-null amount once.  A
+    window over (``by``, opportunity) finds that amount and marks one row
+    per opportunity, so a single aggregate computes everything from one pass
+    over ``rows``.  Rows without an opportunity get their own window
+    partitions (keyed by ``touch_row``) rather than one shared partition.
     """
+    opp = F.col("opp_id")
+    part = F.coalesce(opp, F.concat(F.lit("~"), F.col("touch_row").cast("string")))
+    w = Window.partitionBy(*by, part)
+    marked = rows.withColumns(
+        {
+            "_amt": F.max("opp_amount").over(w),
+            "_one": opp.isNotNull() & (F.row_number().over(w.orderBy("touch_row")) == 1),
+        }
+    )
     counts = [
         count_distinct_with_null("lead_id").alias("n_leads"),
         count_distinct_with_null("contact_id").alias("n_contacts"),
@@ -166,12 +166,8 @@ def scorecard_table(rows: DataFrame, by: Sequence[str], count_campaigns: bool =
     ]
     if count_campaigns:
         counts.insert(0, count_distinct_with_null("campaign_id").alias("n_camp"))
-    base = rows.groupBy(*by).agg(*counts)
-    out = _null_safe_join(base, _amount_open(rows, by), by)
-    # A group with no opportunity sums nothing, which is 0.
-    out = out.withColumn(
-        "amount_open", F.when(F.col("_has_opp").isNull(), F.lit(0.0)).otherwise(F.col("amount_open"))
-    ).drop("_has_opp")
+    amount = strict_sum_where("_amt", F.col("_one")).alias("amount_open")
+    out = marked.groupBy(*by).agg(*counts, amount)
     return out.withColumns(
         {
             "ops_per_memb": ratio("n_opps_open", F.col("n_leads") + F.col("n_contacts")),
@@ -193,14 +189,17 @@ def campaign_scorecard(qualified_rows: DataFrame, years: Sequence[int] = DEFAULT
 
 
 def campaign_id_scorecard(qualified_rows: DataFrame) -> DataFrame:
-    """Scorecard per campaign and campaign year, to rank single campaigns."""
+    """Scorecard per campaign and campaign year, to rank single campaigns.
+
+    ``campaign_type`` is the campaign's type on its rows, the smallest if
+    they differ.
+    """
     by = ["campaign_yr", "campaign_id"]
-    types = qualified_rows.groupBy(*by).agg(F.min("campaign_type").alias("campaign_type"))
-    card = scorecard_table(qualified_rows, by, count_campaigns=False)
-    out = _null_safe_join(card, types, by)
+    rows = qualified_rows.withColumn("_type", F.min("campaign_type").over(Window.partitionBy(*by)))
+    card = scorecard_table(rows, [*by, "_type"], count_campaigns=False).withColumnRenamed("_type", "campaign_type")
     cols = ["campaign_yr", "campaign_id", "campaign_type", "n_leads", "n_contacts", "n_opps_open",
             "amount_open", "ops_per_memb", "amount_per_cont_k"]
-    return out.select(*cols).orderBy(F.col("campaign_yr").asc_nulls_last(), F.desc_nulls_last("amount_open"), "campaign_id")
+    return card.select(*cols).orderBy(F.col("campaign_yr").asc_nulls_last(), F.desc_nulls_last("amount_open"), "campaign_id")
 
 
 def touch_lag_mix(mix: DataFrame) -> DataFrame:
