@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from mixlens.functions.parsing import (
     clean_text,
-    parse_decimal,
-    parse_timestamp,
+    decimal_from_text,
     reads_as_boolean,
     reads_as_date,
     reads_as_double,
-    reads_as_timestamp,
+    timestamp_from_layout,
+    timestamp_layout,
+    with_utc_zone,
 )
 from mixlens.schema import (
     EXPORT_DECLARED_DOUBLES,
@@ -43,25 +44,50 @@ def read_export_csv(spark: SparkSession, path: str, multiline: bool = False) ->
     return reader.csv(path)
 
 
-def _typed(name: str) -> F.Column:
-    if name in INGEST_TIMESTAMPS:
-        return parse_timestamp(name).alias(name)
-    if name in EXPORT_DECLARED_DOUBLES:
-        return parse_decimal(name).alias(name)
-    return clean_text(name).alias(name)
+def _cleaned(raw: DataFrame, key: str | None) -> DataFrame:
+    """Every column but ``key`` trimmed, with empty and ``NA`` cells null."""
+    return raw.select(*[F.col(c) if c == key else clean_text(c).alias(c) for c in raw.columns])
+
+
+def _with_layouts(clean: DataFrame, cols: list[str]) -> DataFrame:
+    """Add ``_z<i>``: the zoned timestamp layout of each column in ``cols``.
+
+    Layout and zone are separate projections, each referring to the one
+    before more than once, so Catalyst keeps them apart and every cell is
+    reshaped once instead of once per reference in a single expression.
+    """
+    out = clean.withColumns({f"_u{i}": timestamp_layout(F.col(c)) for i, c in enumerate(cols)})
+    out = out.withColumns({f"_z{i}": with_utc_zone(F.col(f"_u{i}")) for i in range(len(cols))})
+    return out.drop(*[f"_u{i}" for i in range(len(cols))])
+
+
+def _timestamp_columns(raw: DataFrame, key: str) -> list[str]:
+    return [c for c in raw.columns if c != key and c in INGEST_TIMESTAMPS]
+
+
+def _typed_column(c: str, ts: list[str]) -> F.Column:
+    if c in ts:
+        return timestamp_from_layout(F.col(c), F.col(f"_z{ts.index(c)}")).alias(c)
+    if c in EXPORT_DECLARED_DOUBLES:
+        return decimal_from_text(F.col(c)).alias(c)
+    return F.col(c)
 
 
 def type_export(raw: DataFrame, key: str = "line_no") -> DataFrame:
     """One typed row per export row; unreadable cells become null, no row is dropped."""
-    return raw.select(*[F.col(c) if c == key else _typed(c) for c in raw.columns])
+    ts = _timestamp_columns(raw, key)
+    staged = _with_layouts(_cleaned(raw, key), ts)
+    return staged.select(*[F.col(c) if c == key else _typed_column(c, ts) for c in raw.columns])
 
 
 def parse_failures(raw: DataFrame, key: str = "line_no") -> DataFrame:
     """Per typed column: non-missing cells and how many of them failed to parse."""
     cols = [c for c in raw.columns if c in INGEST_TIMESTAMPS or c in EXPORT_DECLARED_DOUBLES]
-    flags = raw.select(
-        *[clean_text(c).isNotNull().alias(f"p_{c}") for c in cols],
-        *[_typed(c).isNull().alias(f"n_{c}") for c in cols],
+    ts = _timestamp_columns(raw, key)
+    staged = _with_layouts(_cleaned(raw, key), ts)
+    flags = staged.select(
+        *[F.col(c).isNotNull().alias(f"p_{c}") for c in cols],
+        *[_typed_column(c, ts).isNull().alias(f"n_{c}") for c in cols],
     )
     one = flags.agg(
         *[F.count_if(F.col(f"p_{c}")).alias(f"p_{c}") for c in cols],
@@ -83,14 +109,16 @@ def infer_column_types(raw: DataFrame, key: str = "line_no") -> DataFrame:
     """
     cols = [c for c in raw.columns if c != key and c not in DECLARED]
     checks = [("boolean", reads_as_boolean), ("double", reads_as_double), ("date", reads_as_date),
-              ("timestamp", reads_as_timestamp)]
+              ("timestamp", None)]
+    staged = _with_layouts(_cleaned(raw.select(*cols), None), cols)
     aggs = [F.count(F.lit(1)).alias("_n")]
     for i, c in enumerate(cols):
-        t = clean_text(c)
+        t = F.col(c)
         aggs.append(F.count_if(t.isNull()).alias(f"m{i}"))
         for kind, test in checks:
-            aggs.append(F.count_if(t.isNotNull() & ~F.coalesce(test(t), F.lit(False))).alias(f"{kind}{i}"))
-    one = raw.agg(*aggs)
+            ok = timestamp_from_layout(t, F.col(f"_z{i}")).isNotNull() if test is None else test(t)
+            aggs.append(F.count_if(t.isNotNull() & ~F.coalesce(ok, F.lit(False))).alias(f"{kind}{i}"))
+    one = staged.agg(*aggs)
     rows = []
     for i, c in enumerate(cols):
         kind = F.lit("string")
