@@ -21,7 +21,7 @@ from mixlens.functions import (
     year_at_least,
     year_quarter_label,
 )
-from mixlens.operators import first_per_key, rank_with_nulls_apart
+from mixlens.operators import first_per_key, ranks_with_nulls_apart
 from mixlens.rules import DEFAULT_RULES, Rules
 from mixlens.schema import NORMALIZED_DATES, OPP_CONTACTS, TOUCH_KEY, TOUCHES
 
@@ -94,8 +94,12 @@ def pairs_from_first_rows(first: DataFrame) -> DataFrame:
         "opp_cr_to_conv_days", days_between("opp_created_date", "opp_conv_date")
     )
     pairs = pairs.withColumn("opp_cr_to_conv_cat", conversion_lag_bucket("opp_cr_to_conv_days"))
-    pairs = rank_with_nulls_apart(pairs, "contact_rank", ["opp_id"], "opp_conv_date", "conv_row")
-    pairs = rank_with_nulls_apart(pairs, "acc_type_cont_rank", ["opp_id", "account_type"], "opp_conv_date", "conv_row")
+    pairs = ranks_with_nulls_apart(
+        pairs,
+        {"contact_rank": ["opp_id"], "acc_type_cont_rank": ["opp_id", "account_type"]},
+        "opp_conv_date",
+        "conv_row",
+    )
     pairs = pairs.withColumn("acc_type_cont_rank_txt", rank_label("account_type", "acc_type_cont_rank"))
     return pairs.select(*OPP_CONTACTS, "conv_row")
 
@@ -118,10 +122,8 @@ def opp_contacts(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     ties sharing the lowest rank; ``acc_type_cont_rank`` does the same within
     each account type.  Keeps the internal column ``conv_row``.
     """
-    # One hash partitioning by opportunity serves the deduplication and both
-    # rank windows; an opportunity has only as many rows as conversions.
-    conv = conversion_rows(log, rules).repartition("opp_id")
-    return pairs_from_first_rows(first_per_key(conv, ["contact_id", "opp_id"], ["event_row"]))
+    first = first_per_key(conversion_rows(log, rules), ["contact_id", "opp_id"], ["event_row"])
+    return pairs_from_first_rows(first)
 
 
 def touches(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

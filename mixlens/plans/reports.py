@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixlens.functions import count_distinct_with_null, ratio, strict_sum, strict_sum_where
@@ -141,24 +141,20 @@ def same_year_campaign_amounts(qualified_rows: DataFrame, rules: Rules = DEFAULT
     return created_won_table(first_rows(qualified_rows), ["create_date_yr"], rules, same_year_camp=True)
 
 
-def scorecard_table(rows: DataFrame, by: Sequence[str], count_campaigns: bool = True) -> DataFrame:
+def scorecard_table(
+    rows: DataFrame, by: Sequence[str], count_campaigns: bool = True, extra: Sequence[Column] = ()
+) -> DataFrame:
     """Distinct campaigns, leads, contacts and opportunities per ``by``, with amount and yields.
 
-    ``amount_open`` sums each opportunity's largest non-null amount once.  A
-    window over (``by``, opportunity) finds that amount and marks one row
-    per opportunity, so a single aggregate computes everything from one pass
-    over ``rows``.  Rows without an opportunity get their own window
-    partitions (keyed by ``touch_row``) rather than one shared partition.
+    ``extra`` aggregates are computed per ``by`` group alongside the counts.
+
+    ``amount_open`` sums each opportunity's largest non-null amount once: a
+    grouped max per (``by``, opportunity), then a null-strict sum per
+    ``by``.  The counts and both amount steps are grouped aggregates, which
+    Spark combines map-side, so an opportunity or campaign holding a large
+    share of the rows sends one partial row per task to the shuffle.  The two
+    results have one row per ``by`` group and are joined on it, nulls equal.
     """
-    opp = F.col("opp_id")
-    part = F.coalesce(opp, F.concat(F.lit("~"), F.col("touch_row").cast("string")))
-    w = Window.partitionBy(*by, part)
-    marked = rows.withColumns(
-        {
-            "_amt": F.max("opp_amount").over(w),
-            "_one": opp.isNotNull() & (F.row_number().over(w.orderBy("touch_row")) == 1),
-        }
-    )
     counts = [
         count_distinct_with_null("lead_id").alias("n_leads"),
         count_distinct_with_null("contact_id").alias("n_contacts"),
@@ -166,8 +162,19 @@ def scorecard_table(rows: DataFrame, by: Sequence[str], count_campaigns: bool =
     ]
     if count_campaigns:
         counts.insert(0, count_distinct_with_null("campaign_id").alias("n_camp"))
-    amount = strict_sum_where("_amt", F.col("_one")).alias("amount_open")
-    out = marked.groupBy(*by).agg(*counts, amount)
+    card = rows.groupBy(*by).agg(*extra, *counts)
+    per_opp = rows.filter(F.col("opp_id").isNotNull()).groupBy(*by, "opp_id").agg(F.max("opp_amount").alias("_amt"))
+    keys = {c: f"_k{i}" for i, c in enumerate(by)}
+    amounts = (
+        per_opp.groupBy(*by)
+        .agg(strict_sum("_amt").alias("_amount"))
+        .withColumnsRenamed(keys)
+        .withColumn("_has_opps", F.lit(True))
+    )
+    joined = card.join(amounts, [card[c].eqNullSafe(amounts[k]) for c, k in keys.items()], "left")
+    # A group without opportunities has no amount row: its total is 0, not unknown.
+    amount = F.when(F.col("_has_opps"), F.col("_amount")).otherwise(F.lit(0.0)).alias("amount_open")
+    out = joined.select(*[card[c] for c in card.columns], amount)
     return out.withColumns(
         {
             "ops_per_memb": ratio("n_opps_open", F.col("n_leads") + F.col("n_contacts")),
@@ -195,8 +202,7 @@ def campaign_id_scorecard(qualified_rows: DataFrame) -> DataFrame:
     they differ.
     """
     by = ["campaign_yr", "campaign_id"]
-    rows = qualified_rows.withColumn("_type", F.min("campaign_type").over(Window.partitionBy(*by)))
-    card = scorecard_table(rows, [*by, "_type"], count_campaigns=False).withColumnRenamed("_type", "campaign_type")
+    card = scorecard_table(qualified_rows, by, count_campaigns=False, extra=[F.min("campaign_type").alias("campaign_type")])
     cols = ["campaign_yr", "campaign_id", "campaign_type", "n_leads", "n_contacts", "n_opps_open",
             "amount_open", "ops_per_memb", "amount_per_cont_k"]
     return card.select(*cols).orderBy(F.col("campaign_yr").asc_nulls_last(), F.desc_nulls_last("amount_open"), "campaign_id")
