@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixlens.functions import count_distinct_with_null, ratio, strict_sum, strict_sum_where
+from mixlens.functions import ratio, strict_sum, strict_sum_where
 from mixlens.operators import asc_nulls_last_key, first_per_key
 from mixlens.plans.attribute import customer_prospect_pairs, exclude_90plus_pairs
 from mixlens.rules import DEFAULT_RULES, Rules
@@ -142,39 +142,52 @@ def same_year_campaign_amounts(qualified_rows: DataFrame, rules: Rules = DEFAULT
 
 
 def scorecard_table(
-    rows: DataFrame, by: Sequence[str], count_campaigns: bool = True, extra: Sequence[Column] = ()
+    rows: DataFrame, by: Sequence[str], count_campaigns: bool = True, smallest: Sequence[str] = ()
 ) -> DataFrame:
     """Distinct campaigns, leads, contacts and opportunities per ``by``, with amount and yields.
 
-    ``extra`` aggregates are computed per ``by`` group alongside the counts.
-
-    ``amount_open`` sums each opportunity's largest non-null amount once: a
-    grouped max per (``by``, opportunity), then a null-strict sum per
-    ``by``.  The counts and both amount steps are grouped aggregates, which
-    Spark combines map-side, so an opportunity or campaign holding a large
-    share of the rows sends one partial row per task to the shuffle.  The two
-    results have one row per ``by`` group and are joined on it, nulls equal.
+    ``amount_open`` sums each opportunity's largest non-null amount once; it
+    is unknown (null) when an opportunity has no amount at all.  Columns in
+    ``smallest`` are added with their smallest value per group.
+
+    One pass over ``rows``: each row becomes a member row (its ids) and, when
+    it has an opportunity, an amount row (opportunity and amount).  A grouped
+    step keeps distinct member rows and the largest amount per opportunity; a
+    second one counts members and sums amounts per ``by``.  Both steps are
+    grouped aggregates that Spark combines map-side, so an opportunity or
+    campaign holding a large share of the rows sends one partial row per task
+    to the shuffle, and no window gathers a key's rows in one task.
     """
-    counts = [
-        count_distinct_with_null("lead_id").alias("n_leads"),
-        count_distinct_with_null("contact_id").alias("n_contacts"),
-        count_distinct_with_null("opp_id").alias("n_opps_open"),
-    ]
+    ids = ["campaign_id", "lead_id", "contact_id", "opp_id"]
+    kept = [c for c in [*ids, *smallest] if c not in by]
+    typed_null = {c: F.lit(None).cast(rows.schema[c].dataType) for c in kept}
+    member = F.struct(F.lit(False).alias("_is_amount"), *[F.col(c).alias(c) for c in kept],
+                      F.lit(None).cast("double").alias("opp_amount"))
+    amount_row = F.struct(F.lit(True).alias("_is_amount"),
+                          *[(F.col(c) if c == "opp_id" else typed_null[c]).alias(c) for c in kept],
+                          F.col("opp_amount").cast("double").alias("opp_amount"))
+    split = F.when(F.col("opp_id").isNotNull(), F.array(member, amount_row)).otherwise(F.array(member))
+    exploded = rows.select(*by, F.explode(split).alias("_r")).select(*by, "_r.*")
+    step = exploded.groupBy(*by, "_is_amount", *kept).agg(F.max("opp_amount").alias("_amt"))
+
+    is_member = ~F.col("_is_amount")
+
+    def distinct_members(c: str) -> Column:
+        x = F.col(c)
+        has_null = F.coalesce(F.max(F.when(is_member & x.isNull(), F.lit(1)).otherwise(F.lit(0))), F.lit(0))
+        return F.count_distinct(F.when(is_member, x)) + has_null.cast("bigint")
+
+    names = {"lead_id": "n_leads", "contact_id": "n_contacts", "opp_id": "n_opps_open", "campaign_id": "n_camp"}
+    counted = ["lead_id", "contact_id", "opp_id"]
     if count_campaigns:
-        counts.insert(0, count_distinct_with_null("campaign_id").alias("n_camp"))
-    card = rows.groupBy(*by).agg(*extra, *counts)
-    per_opp = rows.filter(F.col("opp_id").isNotNull()).groupBy(*by, "opp_id").agg(F.max("opp_amount").alias("_amt"))
-    keys = {c: f"_k{i}" for i, c in enumerate(by)}
-    amounts = (
-        per_opp.groupBy(*by)
-        .agg(strict_sum("_amt").alias("_amount"))
-        .withColumnsRenamed(keys)
-        .withColumn("_has_opps", F.lit(True))
+        counted.insert(0, "campaign_id")
+    unknown = F.count_if(F.col("_is_amount") & F.col("_amt").isNull())
+    amount = F.when(unknown == 0, F.coalesce(F.sum(F.when(F.col("_is_amount"), F.col("_amt"))), F.lit(0.0)))
+    out = step.groupBy(*by).agg(
+        *[F.min(F.when(is_member, F.col(c))).alias(c) for c in smallest],
+        *[distinct_members(c).alias(names[c]) for c in counted],
+        amount.alias("amount_open"),
     )
-    joined = card.join(amounts, [card[c].eqNullSafe(amounts[k]) for c, k in keys.items()], "left")
-    # A group without opportunities has no amount row: its total is 0, not unknown.
-    amount = F.when(F.col("_has_opps"), F.col("_amount")).otherwise(F.lit(0.0)).alias("amount_open")
-    out = joined.select(*[card[c] for c in card.columns], amount)
     return out.withColumns(
         {
             "ops_per_memb": ratio("n_opps_open", F.col("n_leads") + F.col("n_contacts")),
@@ -202,7 +215,7 @@ def campaign_id_scorecard(qualified_rows: DataFrame) -> DataFrame:
     they differ.
     """
     by = ["campaign_yr", "campaign_id"]
-    card = scorecard_table(qualified_rows, by, count_campaigns=False, extra=[F.min("campaign_type").alias("campaign_type")])
+    card = scorecard_table(qualified_rows, by, count_campaigns=False, smallest=["campaign_type"])
     cols = ["campaign_yr", "campaign_id", "campaign_type", "n_leads", "n_contacts", "n_opps_open",
             "amount_open", "ops_per_memb", "amount_per_cont_k"]
     return card.select(*cols).orderBy(F.col("campaign_yr").asc_nulls_last(), F.desc_nulls_last("amount_open"), "campaign_id")
