@@ -1,47 +1,46 @@
-"""Connected components of a graph given as an edge table.
-
-Min-label propagation: every node starts with its own label and repeatedly
-takes the smallest label among itself and its neighbours until nothing
-changes.  Each round is two joins and a grouped ``min`` (map-side combined,
-so a node with very many edges costs one partial result per task).  Labels
-are checkpointed every round to keep the plan small; the number of rounds
-grows with the longest shortest path inside a component, which is small for
-identity graphs.
-"""
+"""Connected components of an undirected graph given as an edge table."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixlens.session import reliable_checkpoint
 
 
-def connected_components(
-    spark: SparkSession, nodes: DataFrame, edges: DataFrame, max_rounds: int = 100
-) -> DataFrame:
-    """Label every node with the smallest ``label`` of its component.
+def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """(``id``, ``component``) for every id in ``edges``, component = smallest id of its group.
 
-    ``nodes``: ``node`` (any comparable key) and ``label`` (its initial label).
-    ``edges``: ``src`` and ``dst`` node keys, treated as undirected.
-    Returns ``node, label``.
+    Each step links every id's neighbours to the smallest id around it, first
+    the larger neighbours and then the smaller ones, until every group is a
+    star around its smallest id.  The number of steps grows with the logarithm
+    of the longest path.  Edges with a null end are ignored; an edge from an
+    id to itself makes a group of one.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = reliable_checkpoint(spark, both.filter(F.col("src") != F.col("dst")).distinct())
-    labels = reliable_checkpoint(spark, nodes.select("node", "label"))
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("node", "dst"), on="dst").select(
-            F.col("src").alias("node"), F.col("label").alias("offer")
-        )
-        best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        new = labels.join(best, on="node", how="left").select(
-            "node",
-            F.when(F.col("offer").isNotNull() & (F.col("offer") < F.col("label")), F.col("offer"))
-            .otherwise(F.col("label")).alias("label"),
-            (F.col("offer").isNotNull() & (F.col("offer") < F.col("label"))).alias("changed"),
+    spark = edges.sparkSession
+    ends = edges.select(F.col(a).alias("u"), F.col(b).alias("v")).dropna()
+    nodes = ends.select(F.explode(F.array("u", "v")).alias("id")).distinct()
+    links = reliable_checkpoint(
+        spark,
+        ends.filter("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(),
+    )
+    before = None
+    while True:
+        both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        lowest = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+        # Larger neighbours move to the smallest id around.
+        links = both.filter("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        # Smaller neighbours, and the id itself, move to the smallest of them.
+        lowest = links.groupBy("u").agg(F.min("v").alias("m"))
+        moved = links.join(lowest, "u")
+        links = reliable_checkpoint(
+            spark,
+            moved.filter("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).union(lowest).distinct(),
         )
-        new = reliable_checkpoint(spark, new)
-        if new.filter("changed").limit(1).count() == 0:
-            return new.select("node", "label")
-        labels = new.select("node", "label")
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+        now = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    return nodes.join(links.withColumnRenamed("u", "id"), "id", "left").select(
+        "id", F.coalesce("v", "id").alias("component")
+    )

@@ -6,25 +6,24 @@ chain transitively, so a person's ids form one connected component.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixlens.operators.components import connected_components
 
 
-def person_identity_groups(spark: SparkSession, log: DataFrame) -> DataFrame:
+def _node(column: str, kind: str) -> Column:
+    """An id with its kind, ordered by the id's text first; null where the row has no such id."""
+    return F.when(F.col(column).isNotNull(), F.struct(F.col(column).alias("id"), F.lit(kind).alias("k")))
+
+
+def person_identity_groups(log: DataFrame) -> DataFrame:
     """One row per lead or contact id with its group (smallest id text) and group size."""
-    leads = log.filter(F.col("lead_id").isNotNull()).select(F.struct(F.lit("lead").alias("k"), F.col("lead_id").alias("id")).alias("node"))
-    contacts = log.filter(F.col("contact_id").isNotNull()).select(F.struct(F.lit("contact").alias("k"), F.col("contact_id").alias("id")).alias("node"))
-    # The label orders by id text first, so the component minimum is the smallest id;
-    # the kind in the label keeps apart components whose smallest texts coincide.
-    nodes = leads.unionByName(contacts).distinct().select("node", F.struct(F.col("node.id").alias("id"), F.col("node.k").alias("k")).alias("label"))
-    edges = log.filter(F.col("lead_id").isNotNull() & F.col("contact_id").isNotNull()).select(
-        F.struct(F.lit("lead").alias("k"), F.col("lead_id").alias("id")).alias("src"),
-        F.struct(F.lit("contact").alias("k"), F.col("contact_id").alias("id")).alias("dst"),
-    ).distinct()
-    labels = connected_components(spark, nodes, edges)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, on="label").select(
-        F.col("node.id").alias("id"), F.col("node.k").alias("id_kind"), F.col("label.id").alias("group_id"), "group_size"
+    lead, contact = _node("lead_id", "lead"), _node("contact_id", "contact")
+    # A row with one id links it to itself, which keeps unlinked ids as groups of one.
+    links = log.select(F.coalesce(lead, contact).alias("a"), F.coalesce(contact, lead).alias("b")).distinct()
+    groups = connected_components(links)
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
+    return groups.join(sizes, "component").select(
+        F.col("id.id").alias("id"), F.col("id.k").alias("id_kind"), F.col("component.id").alias("group_id"), "group_size"
     )
