@@ -142,10 +142,11 @@ def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
-    """Token count and digests of the ids and of the decoded bytes for every row of ``docs`` (``doc_id``, ``text``)."""
+    """``doc_id``, ``ids``, their number and digest, and the digest of the decoded bytes for every row of ``docs``."""
     ranks = read_ranks(os.path.join(tokenizer_dir, RANK_FILE))
     return decode_ids(encode_texts(docs, ranks, ["doc_id"]), ranks).select(
         "row.doc_id",
+        "ids",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
@@ -154,4 +155,4 @@ def round_trip(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token digests of every document, by the ranks in the folder that ``TOKENIZER_DIR`` names."""
-    return round_trip(read_table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"])
+    return round_trip(read_table(spark, data_dir, "documents"), os.environ["TOKENIZER_DIR"]).drop("ids")

@@ -106,7 +106,7 @@ def _block_keys(shingles: np.ndarray, level: int) -> np.ndarray:
 
 
 PARTS = [f"p{i}" for i in range(SKETCH_WORDS)]
-PROFILE = f"doc_id bigint, n_shingles bigint, set_id bigint, {', '.join(f'{p} bigint' for p in PARTS)}, keys array<bigint>"
+PROFILE = f"doc_id bigint, text_key bigint, n_shingles bigint, set_id bigint, {', '.join(f'{p} bigint' for p in PARTS)}, keys array<bigint>"
 
 
 def _profiles(percent: int, width: int):
@@ -134,11 +134,11 @@ def _profiles(percent: int, width: int):
                         keys[r] = np.concatenate([_block_keys(shingles[part], n) for n in bands])
                 ends = np.concatenate(([0], np.cumsum([len(k) for k in keys]))).astype(np.int32)
                 lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(keys).view(np.int64)))
-                columns = [batch.column(0).slice(at, to - at), sizes.astype(np.int64), prints.view(np.int64)]
+                columns = [*(batch.column(i).slice(at, to - at) for i in (0, 2)), sizes.astype(np.int64), prints.view(np.int64)]
                 columns += [*np.ascontiguousarray(sketches.T), lists]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c) if isinstance(c, np.ndarray) else c for c in columns],
-                    names=["doc_id", "n_shingles", "set_id", *PARTS, "keys"],
+                    names=["doc_id", "text_key", "n_shingles", "set_id", *PARTS, "keys"],
                 )
 
     return run
@@ -177,7 +177,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, perc
     """Those pairs (a, b) of set ids whose similarity reaches ``percent``, counted on the whole sets."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     holders = sets.join(wanted, "set_id", "left_semi").select("set_id", "doc_id")
-    whole = docs.join(holders, "doc_id").select("set_id", "text").mapInArrow(_sets(width), "set_id bigint, shingles array<bigint>")
+    whole = docs.select("doc_id", "text").join(holders, "doc_id").select("set_id", "text").mapInArrow(_sets(width), "set_id bigint, shingles array<bigint>")
     shared = F.size(F.array_intersect("x", "y"))
     return (
         pairs.join(whole.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
@@ -193,12 +193,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Words
     are runs without white space, A-Z lower-cased.  Returns one row per input
-    row: ``doc_id``, ``n_shingles`` (set size) and ``component_id``, the
-    smallest document id that links reach.  A null or blank text has an empty
+    row: ``doc_id``, ``text_key`` (a hash of the text), ``n_shingles`` (set size)
+    and ``component_id``, the smallest document id that links reach.  A null or blank text has an empty
     set and stays alone.  Repeated rows share a group.  A row without an id
     takes the group of an equal set, else null.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.xxhash64("text").alias("text_key"))
     profile = stored(docs.mapInArrow(_profiles(percent, width), PROFILE), "parity-profile")
     filled = profile.filter("n_shingles > 0 and doc_id is not null")
     sets = stored(
@@ -238,10 +238,25 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     lowest = named.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     named = named.join(lowest, "label").select("set_id", "component_id")
     return profile.join(named, "set_id", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
+        "doc_id", "text_key", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
     )
 
 
+def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row of each group of near copies, the one with the smallest id, and all blank texts.
+
+    Repeated rows go too.  A row without an id only goes if its words equal
+    those of a row with one.
+    """
+    groups = stored(near_duplicates(docs, width, percent), "near-copies").filter("n_shingles > 0 and component_id is not null")
+    place = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
+    first = groups.groupBy("component_id").agg(F.min(place).alias("first"))
+    others = groups.join(first, "component_id").filter(place != F.col("first")).select("doc_id", "text_key").distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint").alias("id"), F.xxhash64("text").alias("key"))
+    goes = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key"))
+    return rows.join(others, goes, "left_anti").dropDuplicates(["id", "key"]).select("row.*")
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-copy groups of ``documents``: three-word shingles, nine tenths alike."""
-    return near_duplicates(read_table(spark, data_dir, "documents"), width=3, percent=90)
+    return near_duplicates(read_table(spark, data_dir, "documents"), width=3, percent=90).drop("text_key")

@@ -40,7 +40,7 @@ SPACES = r"[ \t-\r]+"
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
-    """``docs`` with the counts that the rules read; a null text has no words.
+    """``docs`` without ``text``, with the counts that the rules read; a null text has no words.
 
     Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words`` and the histograms ``classes`` and ``common``.
@@ -92,7 +92,8 @@ def text_counts(docs: DataFrame) -> DataFrame:
         F.length("_text") - F.length("_joined"),
     ]
     counted = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return step.select(*docs.columns, *counted, F.array(*[c.cast("long") for c in classes]).alias("classes"), "common")
+    kept = [c for c in docs.columns if c != "text"]
+    return step.select(*kept, *counted, F.array(*[c.cast("long") for c in classes]).alias("classes"), "common")
 
 
 def _covered(windows: Column) -> Column:
@@ -147,7 +148,7 @@ def language_references(counts: DataFrame) -> dict[str, tuple[list[float], list[
 
 
 def judged(docs: DataFrame) -> DataFrame:
-    """``docs`` with counts, distances, ``base_failed`` and ``kept``.
+    """``docs`` without ``text``, with counts, distances, ``base_failed`` and ``kept``.
 
     ``docs`` needs ``text`` and ``lang``; rows with a null or unlisted language
     are judged but add nothing to references.  Without any reference only the
@@ -177,10 +178,10 @@ def judged(docs: DataFrame) -> DataFrame:
 
 def keep_good_texts(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass all rules, with the columns they came with."""
-    return judged(docs).filter("kept").select(*docs.columns)
+    return judged(docs.select(F.struct("*").alias("row"), "text", "lang")).filter("kept").select("row.*")
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and verdict of the quality rules for every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    return judged(docs).drop("text", "lang")
+    return judged(docs).drop("lang")
