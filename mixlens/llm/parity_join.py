@@ -9,9 +9,10 @@ pair of that band can differ in; by the pigeonhole principle a linked pair
 agrees on whole blocks, and an equi-join on blocks finds it.  Candidates are
 then verified against the sets themselves.
 
-Equal sets are merged before the join, and within a block every set is first
-compared with one hub.  Only sets that are still apart after that are compared
-with each other, so large groups of copies do not expand into all their pairs.
+Equal sets are merged before the join.  In large blocks every set is compared
+with a few hubs, in turns, while this merges groups.  Only sets that are still
+apart after that are compared with each other, so large groups of copies do not
+expand into all their pairs, and no link between groups is missed.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixlens.llm.storage import stored
@@ -32,6 +33,12 @@ from mixlens.sources.crm import read_table
 
 HASH_BITS = 50
 SKETCH_WORDS = 4
+# Sets of a block that all others are compared with in one turn.
+HUBS = 8
+# Pairs for each member below which blocks are compared in full.
+FEW_PAIRS = 8
+# Share of the pairs that a turn has to leave behind for hubs to have had their effect.
+SETTLED = 0.9
 
 _STEP = np.uint64(0x9FB21C651E98DF25)
 _SALT = np.uint64(0x2545F4914F6CDD1D)
@@ -173,21 +180,64 @@ def _may_link(percent: int) -> Column:
     )
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those pairs (a, b) of set ids whose similarity reaches ``percent``, counted on the whole sets."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    holders = sets.join(wanted, "set_id", "left_semi").select("set_id", "doc_id")
-    whole = docs.select("doc_id", "text").join(holders, "doc_id").select("set_id", "text").mapInArrow(_sets(width), "set_id bigint, shingles array<bigint>")
+def _linked(pairs: DataFrame, sets: DataFrame, whole: DataFrame, percent: int) -> DataFrame:
+    """Those pairs (a, b) of set ids whose similarity reaches ``percent``, counted on the ``whole`` sets."""
+    possible = pairs.distinct().join(_side(sets, "a"), "a").join(_side(sets, "b"), "b").filter(_may_link(percent))
     shared = F.size(F.array_intersect("x", "y"))
     return (
-        pairs.join(whole.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
+        possible.select("a", "b")
+        .join(whole.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
         .join(whole.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b")
         .filter(100 * shared >= percent * (F.size("x") + F.size("y") - shared))
         .select("a", "b")
-        .distinct()
     )
 
 
+def _still_apart(members: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """``members`` (``key``, ``set_id``) of blocks that hold several groups, with the group as ``label``."""
+    if groups is None:
+        members = members.withColumn("label", F.col("set_id"))
+    else:
+        members = members.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").select(
+            "key", "set_id", F.coalesce("component", "set_id").alias("label")
+        )
+    mixed = members.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).filter("least != most")
+    return members.join(mixed.select("key"), "key")
+
+
+def _hub_pairs(members: DataFrame, turn: int) -> DataFrame:
+    """Every member paired with a few of its block's sets, other ones each turn, that are in other groups."""
+    drawn = [
+        F.min(F.struct(F.xxhash64("set_id", F.lit(turn * HUBS + i)), F.col("set_id").alias("hub"), F.col("label").alias("its")))
+        for i in range(HUBS)
+    ]
+    hubs = members.groupBy("key").agg(F.array_distinct(F.array(*drawn)).alias("hubs"))
+    return (
+        members.join(hubs, "key")
+        .select("set_id", "label", F.inline("hubs"))
+        .filter("label != its")
+        .select(F.least("set_id", "hub").alias("a"), F.greatest("set_id", "hub").alias("b"))
+    )
+
+
+def _all_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a block's members that are in different groups and whose sketches leave room for a link."""
+    ends = [
+        members.withColumnsRenamed({"set_id": x, "label": f"label_{x}"}).join(_side(sets, x), x).withColumnRenamed("key", f"key_{x}")
+        for x in "ab"
+    ]
+    apart = (F.col("a") < F.col("b")) & (F.col("label_a") != F.col("label_b"))
+    return ends[0].join(ends[1], (F.col("key_a") == F.col("key_b")) & apart & _may_link(percent)).select("a", "b")
+
+
+def _pairs_left(members: DataFrame) -> tuple[int, int]:
+    """Number of pairs that ``_all_pairs`` would give, from counts alone, and of members."""
+    sizes = members.groupBy("key", "label").agg(F.count("*").alias("n"))
+    blocks = sizes.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("own"))
+    pairs, rows = blocks.agg(F.sum((F.col("n") * F.col("n") - F.col("own")) / 2), F.sum("n")).first()
+    return int(pairs or 0), int(rows or 0)
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a word-shingle similarity of ``percent`` or more.
 
@@ -205,35 +255,25 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), *[F.min(c).alias(c) for c in ("n_shingles", *PARTS)]),
         "parity-sets",
     )
-    # Blocks that different sets agree on, each with its smallest set as the hub.
-    block = Window.partitionBy("key")
-    blocks = stored(
-        filled.join(sets.select("set_id", "doc_id"), ["set_id", "doc_id"])
-        .select("set_id", F.explode("keys").alias("key"))
-        .withColumns({"hub": F.min("set_id").over(block), "last": F.max("set_id").over(block)})
-        .filter("hub != last and set_id != hub")
-        .select("key", "hub", "set_id"),
-        "parity-blocks",
-    )
-    to_hub = (
-        blocks.select(F.col("hub").alias("a"), F.col("set_id").alias("b"))
-        .distinct()
-        .join(_side(sets, "a"), "a")
-        .join(_side(sets, "b"), "b")
-        .filter(_may_link(percent))
-    )
-    links = stored(_linked(stored(to_hub.select("a", "b"), "hub-pairs"), sets, docs, width, percent), "hub-links")
-    groups = connected_components(links)
-    # Sets that share a block but are still apart are compared with each other.
+    members = filled.join(sets.select("set_id", "doc_id"), ["set_id", "doc_id"]).select("set_id", F.explode("keys").alias("key"))
+    members = stored(_still_apart(members, None), "parity-blocks")
+    holders = sets.join(members.select("set_id").distinct(), "set_id", "left_semi").select("set_id", "doc_id")
+    whole = docs.select("doc_id", "text").join(holders, "doc_id").select("set_id", "text")
+    whole = stored(whole.mapInArrow(_sets(width), "set_id bigint, shingles array<bigint>"), "parity-shingles")
+    links, groups, turn, before = None, None, 0, None
+    while True:
+        pairs, rows = _pairs_left(members)
+        # Large blocks first merge around a few hubs; what then is still apart is compared in full.
+        last = pairs <= FEW_PAIRS * rows or (before is not None and pairs > SETTLED * before)
+        chosen = _all_pairs(members, sets, percent) if last else _hub_pairs(members, turn)
+        found = stored(_linked(chosen, sets, whole, percent), "parity-links")
+        links = found if links is None else links.union(found)
+        groups = connected_components(links)
+        if last:
+            break
+        members = stored(_still_apart(members.select("key", "set_id"), groups), "parity-blocks")
+        turn, before = turn + 1, pairs
     label = F.coalesce("component", "set_id")
-    members = blocks.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("label", label)
-    mixed = members.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).filter("least != most")
-    members = members.join(mixed.select("key"), "key").select("key", "set_id", "label").distinct()
-    ends = [members.join(_side(sets, x), F.col("set_id") == F.col(x)).select("key", F.col("label").alias(f"label_{x}"), *_side(sets, x).columns) for x in "ab"]
-    others = ends[0].join(ends[1], "key").filter((F.col("a") < F.col("b")) & (F.col("label_a") != F.col("label_b")) & _may_link(percent))
-    others = stored(others.select("a", "b").distinct(), "other-pairs")
-    if not others.isEmpty():
-        groups = connected_components(links.union(_linked(others, sets, docs, width, percent)))
     named = sets.select("set_id", "doc_id").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("label", label)
     lowest = named.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     named = named.join(lowest, "label").select("set_id", "component_id")
