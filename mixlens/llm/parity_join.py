@@ -9,8 +9,8 @@ pair of that band can differ in; by the pigeonhole principle a linked pair
 agrees on whole blocks, and an equi-join on blocks finds it.  Candidates are
 then verified against the sets themselves.
 
-Equal sets are merged before the join.  In large blocks every set is compared
-with a few hubs, in turns, while this merges groups.  Only sets that are still
+Equal sets are merged before the join.  In each block every set is compared
+with a few hubs, in two turns, which merges most groups.  Only sets that are still
 apart after that are compared with each other, so large groups of copies do not
 expand into all their pairs, and no link between groups is missed.
 """
@@ -33,12 +33,9 @@ from mixlens.sources.crm import read_table
 
 HASH_BITS = 50
 SKETCH_WORDS = 4
-# Sets of a block that all others are compared with in one turn.
+# Sets of a block that all others are compared with in one turn, and the number of turns.
 HUBS = 8
-# Pairs for each member below which blocks are compared in full.
-FEW_PAIRS = 8
-# Share of the pairs that a turn has to leave behind for hubs to have had their effect.
-SETTLED = 0.9
+TURNS = 2
 
 _STEP = np.uint64(0x9FB21C651E98DF25)
 _SALT = np.uint64(0x2545F4914F6CDD1D)
@@ -230,14 +227,6 @@ def _all_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return ends[0].join(ends[1], (F.col("key_a") == F.col("key_b")) & apart & _may_link(percent)).select("a", "b")
 
 
-def _pairs_left(members: DataFrame) -> tuple[int, int]:
-    """Number of pairs that ``_all_pairs`` would give, from counts alone, and of members."""
-    sizes = members.groupBy("key", "label").agg(F.count("*").alias("n"))
-    blocks = sizes.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("own"))
-    pairs, rows = blocks.agg(F.sum((F.col("n") * F.col("n") - F.col("own")) / 2), F.sum("n")).first()
-    return int(pairs or 0), int(rows or 0)
-
-
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a word-shingle similarity of ``percent`` or more.
 
@@ -260,19 +249,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     holders = sets.join(members.select("set_id").distinct(), "set_id", "left_semi").select("set_id", "doc_id")
     whole = docs.select("doc_id", "text").join(holders, "doc_id").select("set_id", "text")
     whole = stored(whole.mapInArrow(_sets(width), "set_id bigint, shingles array<bigint>"), "parity-shingles")
-    links, groups, turn, before = None, None, 0, None
-    while True:
-        pairs, rows = _pairs_left(members)
-        # Large blocks first merge around a few hubs; what then is still apart is compared in full.
-        last = pairs <= FEW_PAIRS * rows or (before is not None and pairs > SETTLED * before)
-        chosen = _all_pairs(members, sets, percent) if last else _hub_pairs(members, turn)
+    links = None
+    for turn in range(TURNS + 1):
+        # Blocks first merge around a few hubs; what then is still apart is compared in full.
+        chosen = _hub_pairs(members, turn) if turn < TURNS else _all_pairs(members, sets, percent)
         found = stored(_linked(chosen, sets, whole, percent), "parity-links")
         links = found if links is None else links.union(found)
         groups = connected_components(links)
-        if last:
-            break
-        members = stored(_still_apart(members.select("key", "set_id"), groups), "parity-blocks")
-        turn, before = turn + 1, pairs
+        if turn < TURNS:
+            members = stored(_still_apart(members.select("key", "set_id"), groups), "parity-blocks")
     label = F.coalesce("component", "set_id")
     named = sets.select("set_id", "doc_id").join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn("label", label)
     lowest = named.groupBy("label").agg(F.min("doc_id").alias("component_id"))
