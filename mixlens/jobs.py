@@ -8,6 +8,8 @@ dropped here, so every job returns exactly its documented columns.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mixlens.plans import approx as apx
@@ -32,7 +34,7 @@ from mixlens.schema import (
 )
 from mixlens.session import checkpoint_root
 from mixlens.sources import read_crm_events, read_export_text, read_opp_info
-from mixlens.sources.sinks import new_run_id, read_current
+from mixlens.sources.sinks import read_current, write_csv_export, write_scorecards, write_table
 from mixlens.streaming.incremental import IncrementalAttribution, TouchCountsStream, log_stream, run_to_completion
 
 
@@ -50,17 +52,29 @@ def _touches(spark: SparkSession, data_dir: str) -> DataFrame:
     return prep.touches(_log(spark, data_dir))
 
 
-def _mix(spark: SparkSession, data_dir: str) -> DataFrame:
+def _mix(spark: SparkSession, data_dir: str, ranked: bool = False) -> DataFrame:
+    """The attribution table; contact ranks stay null unless asked for, as few reports read them."""
     log = _log(spark, data_dir)
-    return att.campaign_mix(prep.touches(log), prep.opp_contacts(log))
+    return att.campaign_mix(prep.touches(log), prep.opp_contacts(log, ranked=ranked))
+
+
+def _slicer(spark: SparkSession, data_dir: str, ranked: bool = False) -> DataFrame:
+    return oc.slicer(_mix(spark, data_dir, ranked), read_opp_info(spark, data_dir))
+
 
+def _qualified(spark: SparkSession, data_dir: str, ranked: bool = False) -> DataFrame:
+    return oc.qualified(_mix(spark, data_dir, ranked), read_opp_info(spark, data_dir))
 
-def _slicer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return oc.slicer(_mix(spark, data_dir), read_opp_info(spark, data_dir))
 
+def _folder(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a job keeps its outputs and state: the same folder for every call over the same tables."""
+    tables = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark).rstrip('/')}/mixlens-{name}-{tables}"
 
-def _qualified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return oc.qualified(_mix(spark, data_dir), read_opp_info(spark, data_dir))
+
+def _written(spark: SparkSession, df: DataFrame, root: str, name: str) -> DataFrame:
+    """``df`` written whole as a new run of table ``name``, and read back."""
+    return spark.read.parquet(write_table(df, root, name))
 
 
 # ---------------------------------------------------------------- log preparation
@@ -130,34 +144,35 @@ def contact_only_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return att.contact_only_mix(prep.touches(log), prep.opp_contacts(log)).select(*LINKED)
 
 
-def campaign_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The attribution table."""
-    return _mix(spark, data_dir).select(*CAMPAIGN_MIX)
+def campaign_mix(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The attribution table, written once under ``out`` for the reports that follow."""
+    mix = _mix(spark, data_dir, ranked=True).select(*CAMPAIGN_MIX)
+    return _written(spark, mix, out or _folder(spark, data_dir, "reports"), "campaign_mix")
 
 
 def customer_prospect_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribution rows of Customer and Prospect touches."""
-    return att.customer_prospect_pairs(_mix(spark, data_dir)).select(*CAMPAIGN_MIX)
+    return att.customer_prospect_pairs(_mix(spark, data_dir, ranked=True)).select(*CAMPAIGN_MIX)
 
 
 def exclude_90plus_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribution rows outside the 90+ days bucket."""
-    return att.exclude_90plus_pairs(_mix(spark, data_dir)).select(*CAMPAIGN_MIX)
+    return att.exclude_90plus_pairs(_mix(spark, data_dir, ranked=True)).select(*CAMPAIGN_MIX)
 
 
 def unexpired_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unmatched rows and pairs within the 90-day expiry."""
-    return att.unexpired_pairs(_mix(spark, data_dir)).select(*CAMPAIGN_MIX)
+    return att.unexpired_pairs(_mix(spark, data_dir, ranked=True)).select(*CAMPAIGN_MIX)
 
 
 def late_conversion_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unmatched rows and pairs converted more than 14 days after creation."""
-    return att.late_conversion_pairs(_mix(spark, data_dir)).select(*CAMPAIGN_MIX)
+    return att.late_conversion_pairs(_mix(spark, data_dir, ranked=True)).select(*CAMPAIGN_MIX)
 
 
 def attributed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched pairs in 23 columns."""
-    return att.attributed(_mix(spark, data_dir)).select(*ATTRIBUTED)
+    return att.attributed(_mix(spark, data_dir, ranked=True)).select(*ATTRIBUTED)
 
 
 def attributed_opp_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,19 +187,22 @@ def outcome_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     return oc.outcome_lookup(_mix(spark, data_dir), read_opp_info(spark, data_dir))
 
 
-def slicer_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flat table of attributed pairs with outcomes."""
-    return _slicer(spark, data_dir).select(*SLICER)
+def slicer_export(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The flat table of attributed pairs with outcomes, also written as headed CSV under ``out``."""
+    out = out or _folder(spark, data_dir, "reports")
+    table = _written(spark, _slicer(spark, data_dir, ranked=True).select(*SLICER), out, "slicer_table")
+    write_csv_export(table, out)
+    return table
 
 
 def campaign_mix_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every attribution row with outcomes."""
-    return oc.campaign_mix_outcomes(_mix(spark, data_dir), read_opp_info(spark, data_dir)).select(*CAMPAIGN_MIX_OUTCOMES)
+    return oc.campaign_mix_outcomes(_mix(spark, data_dir, ranked=True), read_opp_info(spark, data_dir)).select(*CAMPAIGN_MIX_OUTCOMES)
 
 
 def qualified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Qualifying attribution rows with outcomes."""
-    return _qualified(spark, data_dir).select(*CAMPAIGN_MIX_OUTCOMES)
+    return _qualified(spark, data_dir, ranked=True).select(*CAMPAIGN_MIX_OUTCOMES)
 
 
 # ---------------------------------------------------------------- reports
@@ -241,7 +259,7 @@ def created_won_by_campaign_year(spark: SparkSession, data_dir: str) -> DataFram
 
 def first_contact_created_won_by_campaign_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Qualified pipeline of first-contact pairs per campaign and creation year."""
-    return rep.first_contact_created_won_by_campaign_year(_qualified(spark, data_dir))
+    return rep.first_contact_created_won_by_campaign_year(_qualified(spark, data_dir, ranked=True))
 
 
 def same_year_campaign_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,9 +267,12 @@ def same_year_campaign_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.same_year_campaign_amounts(_qualified(spark, data_dir))
 
 
-def campaign_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Campaign-type scorecards for 2018 and 2019."""
-    return rep.campaign_scorecard(_qualified(spark, data_dir))
+def campaign_scorecard(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Campaign-type scorecards for 2018 and 2019, also written as one headed CSV per year under ``out``."""
+    out = out or _folder(spark, data_dir, "reports")
+    card = _written(spark, rep.campaign_scorecard(_qualified(spark, data_dir)), out, "campaign_scorecard_table")
+    write_scorecards(card, out)
+    return card
 
 
 def campaign_scorecard_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -271,9 +292,10 @@ def touch_lag_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- data quality
 
-def event_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log rows the build would drop or misread, one row per broken rule."""
-    return qa.validation_flags(_log(spark, data_dir))
+def event_log_validation(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Log rows the build would drop or misread, one row per broken rule, written to a quarantine table under ``out``."""
+    flags = qa.validation_flags(_log(spark, data_dir))
+    return _written(spark, flags, out or _folder(spark, data_dir, "ingest"), "quarantine")
 
 
 def duplicate_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -425,9 +447,15 @@ def conversion_lag_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- raw export
 
-def event_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw text export typed by column name."""
-    return ingest.type_export(read_export_text(spark, data_dir))
+def event_log_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The raw text export typed by column name.
+
+    Written under ``out`` as table ``event_log``; table ``parse_failures``
+    beside it counts the cells of each column that could not be read.
+    """
+    out, raw = out or _folder(spark, data_dir, "ingest"), read_export_text(spark, data_dir)
+    write_table(ingest.parse_failures(raw), out, "parse_failures")
+    return _written(spark, ingest.type_export(raw), out, "event_log")
 
 
 def extra_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -454,43 +482,38 @@ def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def person_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lead and contact ids grouped by person."""
-    return identity.person_identity_groups(spark, _log(spark, data_dir))
+    return identity.person_identity_groups(_log(spark, data_dir))
 
 
 def win_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated chance of winning for each open attributed opportunity."""
-    mix = _mix(spark, data_dir)
-    return propensity.win_propensity(oc.campaign_mix_outcomes(mix, read_opp_info(spark, data_dir)))
+    return propensity.win_propensity(_mix(spark, data_dir), read_opp_info(spark, data_dir))
 
 
 # ---------------------------------------------------------------- streaming
 
-def _stream_root(spark: SparkSession, name: str) -> str:
-    return f"{checkpoint_root(spark).rstrip('/')}/mixlens-{name}-{new_run_id()}"
-
-
 def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    schema = _log(spark, data_dir).schema
-    return log_stream(spark, data_dir, schema, file_glob="crm_events*.parquet")
+    # A pattern that only the table's own name fits: a stream may start from it whether it is a file or a folder.
+    return log_stream(spark, f"{data_dir.rstrip('/')}/[c]rm_events.parquet", _log(spark, data_dir).schema)
 
 
 def campaign_mix_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attribution table maintained from the log read as a stream, after all rows arrived."""
-    job = IncrementalAttribution(_stream_root(spark, "campaign-mix"))
+    job = IncrementalAttribution(_folder(spark, data_dir, "campaign-mix"))
     run_to_completion(job.start(_log_stream(spark, data_dir)))
     return read_current(spark, job.root, "campaign_mix")
 
 
 def opp_contacts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contact-opportunity table maintained from the streaming log."""
-    job = IncrementalAttribution(_stream_root(spark, "opp-contacts"))
+    job = IncrementalAttribution(_folder(spark, data_dir, "opp-contacts"))
     run_to_completion(job.start(_log_stream(spark, data_dir)))
     return read_current(spark, job.root, "opp_contacts")
 
 
 def touch_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily touch counts per campaign maintained from the streaming log."""
-    job = TouchCountsStream(_stream_root(spark, "touch-counts"))
+    job = TouchCountsStream(_folder(spark, data_dir, "touch-counts"))
     run_to_completion(job.start(_log_stream(spark, data_dir)))
     return read_current(spark, job.root, "touch_counts")
 
@@ -499,5 +522,5 @@ def touch_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribution_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and write the attribution table, flat export and scorecards; one row per output."""
-    root = f"{checkpoint_root(spark).rstrip('/')}/mixlens-refresh-{new_run_id()}"
+    root = _folder(spark, data_dir, "refresh")
     return rf.attribution_refresh(spark, _log(spark, data_dir), read_opp_info(spark, data_dir), root)

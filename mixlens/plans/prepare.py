@@ -77,8 +77,8 @@ def touch_event_rows(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def pairs_from_first_rows(first: DataFrame) -> DataFrame:
-    """Finish ``opp_contacts`` from one conversion row per (contact_id, opp_id)."""
+def pairs_from_first_rows(first: DataFrame, ranked: bool = True) -> DataFrame:
+    """Finish ``opp_contacts`` from one conversion row per (contact_id, opp_id); without ``ranked``, ranks are null."""
     pairs = first.select(
         "contact_id",
         "opp_id",
@@ -94,12 +94,12 @@ def pairs_from_first_rows(first: DataFrame) -> DataFrame:
         "opp_cr_to_conv_days", days_between("opp_created_date", "opp_conv_date")
     )
     pairs = pairs.withColumn("opp_cr_to_conv_cat", conversion_lag_bucket("opp_cr_to_conv_days"))
-    pairs = ranks_with_nulls_apart(
-        pairs,
-        {"contact_rank": ["opp_id"], "acc_type_cont_rank": ["opp_id", "account_type"]},
-        "opp_conv_date",
-        "conv_row",
-    )
+    ranks = {"contact_rank": ["opp_id"], "acc_type_cont_rank": ["opp_id", "account_type"]}
+    if not ranked:
+        none = F.lit(None)
+        pairs = pairs.withColumns({**{r: none.cast("int") for r in ranks}, "acc_type_cont_rank_txt": none.cast("string")})
+        return pairs.select(*OPP_CONTACTS, "conv_row")
+    pairs = ranks_with_nulls_apart(pairs, ranks, "opp_conv_date", "conv_row")
     pairs = pairs.withColumn("acc_type_cont_rank_txt", rank_label("account_type", "acc_type_cont_rank"))
     return pairs.select(*OPP_CONTACTS, "conv_row")
 
@@ -114,16 +114,16 @@ def touches_from_first_rows(first: DataFrame) -> DataFrame:
     return out.select(*TOUCHES, "touch_row")
 
 
-def opp_contacts(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def opp_contacts(log: DataFrame, rules: Rules = DEFAULT_RULES, ranked: bool = True) -> DataFrame:
     """One row per (contact_id, opp_id) with conversion lag, lag bucket and ranks.
 
     The pair's first conversion row (lowest ``event_row``) decides its date.
     ``contact_rank`` orders the opportunity's contacts by conversion date with
     ties sharing the lowest rank; ``acc_type_cont_rank`` does the same within
-    each account type.  Keeps the internal column ``conv_row``.
+    each account type.  Both cost two joins; without ``ranked`` they are null.  Keeps the internal column ``conv_row``.
     """
     first = first_per_key(conversion_rows(log, rules), ["contact_id", "opp_id"], ["event_row"])
-    return pairs_from_first_rows(first)
+    return pairs_from_first_rows(first, ranked)
 
 
 def touches(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -21,6 +21,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mixlens.plans.outcomes import campaign_mix_outcomes
+from mixlens.session import reliable_checkpoint
+
 from mixlens.plans.reports import first_rows
 
 # Campaign types whose touch counts become features.
@@ -30,12 +33,15 @@ NUMERIC = ["n_touches", "n_campaigns", "n_contacts", "min_touch_lag", "mean_touc
            "log_amount", *[f"n_{t.lower().replace(' ', '_')}" for t in CAMPAIGN_TYPES]]
 
 
-def opportunity_features(mix_outcomes: DataFrame, types: Sequence[str] = CAMPAIGN_TYPES) -> DataFrame:
+def opportunity_features(mix: DataFrame, mix_outcomes: DataFrame, types: Sequence[str] = CAMPAIGN_TYPES) -> DataFrame:
     """One row per attributed opportunity with touch features, outcome fields and ``label``.
 
+    Touches are counted on ``mix``, before outcomes are joined, as an
+    opportunity with several outcome rows would count each touch again.
+
     ``label`` is 1.0 for won, 0.0 for lost or otherwise closed, null for open.
     """
-    rows = mix_outcomes.filter(F.col("opp_id").isNotNull())
+    rows = mix.filter(F.col("opp_id").isNotNull())
     per_type = [F.count_if(F.col("campaign_type") == t).alias(f"n_{t.lower().replace(' ', '_')}") for t in types]
     touch = rows.groupBy("opp_id").agg(
         F.count(F.lit(1)).alias("n_touches"),
@@ -46,7 +52,7 @@ def opportunity_features(mix_outcomes: DataFrame, types: Sequence[str] = CAMPAIG
         F.min("opp_cr_to_conv_days").alias("conv_lag"),
         *per_type,
     )
-    firsts = first_rows(rows).select(
+    firsts = first_rows(mix_outcomes.filter(F.col("opp_id").isNotNull())).select(
         "opp_id", "opp_amount", "op_status", "customer_segment_c", "alliance", "stage_name"
     )
     out = touch.join(firsts, on="opp_id")
@@ -84,12 +90,11 @@ def held_out_auc(features: DataFrame, test_fraction: float = 0.3, seed: int = 7)
     return BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
 
 
-def win_propensity(mix_outcomes: DataFrame) -> DataFrame:
-    """Each open attributed opportunity with its estimated chance of being won."""
-    feats = opportunity_features(mix_outcomes)
-    model = fit_propensity(feats)
-    scored = model.transform(feats.filter(F.col("label").isNull()))
-    return scored.select(
-        "opp_id", "stage_name", "opp_amount", "n_touches", "n_campaigns",
-        vector_to_array("probability")[1].alias("p_win"),
-    )
+def win_propensity(mix: DataFrame, opp_info: DataFrame) -> DataFrame:
+    """Each open attributed opportunity with its estimated chance of being won; no rows if none is closed yet."""
+    columns = ["opp_id", "stage_name", "opp_amount", "n_touches", "n_campaigns"]
+    feats = reliable_checkpoint(mix.sparkSession, opportunity_features(mix, campaign_mix_outcomes(mix, opp_info)))
+    if feats.filter(F.col("label").isNotNull()).isEmpty():
+        return feats.select(*columns, F.lit(None).cast("double").alias("p_win")).filter(F.lit(False))
+    scored = fit_propensity(feats).transform(feats.filter(F.col("label").isNull()))
+    return scored.select(*columns, vector_to_array("probability")[1].alias("p_win"))

@@ -1,15 +1,14 @@
-"""One call that rebuilds the attribution table, flat export and scorecards.
-
-The attribution table is written once and read back, so the export and the
-scorecards are computed from the stored table: lineage is cut there, and a
-lost executor recomputes from that table rather than from the raw log.
-All three outputs of a call share one run id; each is written to a fresh
-folder and marked complete only when Spark commits it, so a call stopped
-midway leaves the previous outputs current and a rerun writes whole new ones.
+"""The end-to-end refresh: attribution table, flat export and yearly scorecards.
+
+All outputs of a refresh share one run id.  A marker table, written last, names
+the run that readers take, so the outputs change together: a refresh that stops
+midway leaves the previous set current, and a rerun writes a whole new one.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +18,16 @@ from mixlens.plans import prepare as prep
 from mixlens.plans import reports as rep
 from mixlens.rules import DEFAULT_RULES, Rules
 from mixlens.schema import SLICER
-from mixlens.sources.sinks import new_run_id, write_csv_export, write_scorecards, write_table
+from mixlens.sources.sinks import (
+    current_run,
+    new_run_id,
+    read_current,
+    write_csv_export,
+    write_scorecards,
+    write_table,
+)
+
+MARKER = "published"
 
 
 def attribution_refresh(
@@ -32,19 +40,24 @@ def attribution_refresh(
     """
     run = new_run_id()
     mix = att.campaign_mix(prep.touches(log, rules), prep.opp_contacts(log, rules))
-    mix_path = write_table(mix, root, "campaign_mix", run)
-    stored = spark.read.parquet(mix_path)
-    export_path = write_csv_export(oc.slicer(stored, opp_info, rules).select(*SLICER), root, "slicer_export", run)
+    stored = spark.read.parquet(write_table(mix, root, "campaign_mix", run))
+    export = oc.slicer(stored, opp_info, rules).select(*SLICER)
     card = rep.campaign_scorecard(oc.qualified(stored, opp_info, rules), rules.scorecard_years)
-    card_path = write_scorecards(card, root, rules.max_days, run)
     csv = spark.read.option("header", "true")
-    parts = [
-        ("campaign_mix", spark.read.parquet(mix_path)),
-        ("slicer_export", csv.csv(export_path)),
-        ("campaign_scorecard", csv.csv(card_path)),
+    parts = {
+        "campaign_mix": stored,
+        "slicer_export": csv.schema(export.schema).csv(write_csv_export(export, root, "slicer_export", run)),
+        "campaign_scorecard": csv.schema(card.schema).csv(write_scorecards(card, root, rules.max_days, run)),
+    }
+    counts = [
+        df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("output"), "n_rows", F.lit(run).alias("run_id"))
+        for name, df in parts.items()
     ]
-    out = None
-    for name, df in parts:
-        one = df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("output"), "n_rows")
-        out = one if out is None else out.unionByName(one)
-    return out
+    write_table(reduce(DataFrame.unionByName, counts), root, MARKER, run)
+    return read_current(spark, root, MARKER).select("output", "n_rows")
+
+
+def published_run(spark: SparkSession, root: str) -> str | None:
+    """Id of the newest complete refresh under ``root``, whose outputs belong together."""
+    path = current_run(spark, root, MARKER)
+    return path.rpartition("run=")[2] if path else None

@@ -256,7 +256,7 @@ def _opp_total(source: str) -> str:
   FROM (SELECT * FROM {source} QUALIFY row_number() OVER (PARTITION BY opp_id ORDER BY account_type NULLS LAST, conv_row) = 1) f)"""
 
 
-ORACLE_SQL: dict[str, str] = {
+RESULT_SQL: dict[str, str] = {
     "conversion_events": f"""SELECT {LOG_COLUMNS} FROM crm_events
 WHERE lower(event_type) = 'converted to opportunity' AND opp_created_date >= TIMESTAMPTZ '2018-01-01 00:00:00+00'
   AND contact_id IS NOT NULL AND opp_id IS NOT NULL""",

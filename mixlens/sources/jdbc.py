@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from mixlens.schema import OPP_INFO
 
-# Most keys inlined into an IN list that the database filters; above it, a semi-join.
-MAX_INLINE_KEYS = 1000
-
 
 def read_opp_info_jdbc(
     spark: SparkSession,
@@ -45,23 +42,16 @@ def read_opp_info_jdbc(
 
 
 def fetch_by_keys(
-    source: DataFrame,
-    keys: DataFrame,
-    on: str = "id",
-    key: str = "opp_id",
-    max_inline: int = MAX_INLINE_KEYS,
+    source: DataFrame, keys: DataFrame, on: str = "id", key: str = "opp_id", in_database: bool = False
 ) -> DataFrame:
     """Rows of ``source`` whose ``on`` equals some non-null ``keys[key]``, each once.
 
-    A key set of at most ``max_inline`` ids is inlined as an ``IN`` filter,
-    which Spark pushes into the database query with proper quoting, so only
-    matching rows leave the database.  A larger key set is never brought to
-    the driver: the source is read in parallel and left-semi-joined.
+    The source is read in parallel and left-semi-joined, whatever the number
+    of keys.  With ``in_database`` the keys become an ``IN`` filter that the
+    database applies, so only matching rows leave it; they pass through the
+    driver, so ask for this only with few keys.
     """
     distinct = keys.filter(F.col(key).isNotNull()).select(F.col(key).alias(on)).distinct()
-    probe = [r[0] for r in distinct.limit(max_inline + 1).collect()]
-    if len(probe) <= max_inline:
-        if not probe:
-            return source.limit(0)
-        return source.filter(F.col(on).isin(*probe))
+    if in_database:
+        return source.filter(F.col(on).isin(*[r[0] for r in distinct.collect()]))
     return source.join(distinct, on=on, how="left_semi")

@@ -139,19 +139,13 @@ class TouchCountsStream:
 
 
 def log_stream(
-    spark: SparkSession,
-    folder: str,
-    schema: T.StructType,
-    file_glob: str | None = None,
-    max_files_per_trigger: int | None = None,
+    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Parquet files arriving in ``folder`` (those matching ``file_glob``) read as a stream."""
+    """All Parquet files of the table at ``path``, and those that arrive later, read as a stream."""
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def run_to_completion(query) -> None:

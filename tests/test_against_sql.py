@@ -7,7 +7,7 @@ and repeated keys.
 import pytest
 
 from mixlens import jobs
-from mixlens.plans.oracle_sql import ORACLE_SQL
+from mixlens.plans.result_sql import RESULT_SQL
 from tests.compare import compare, duckdb_over
 
 FOLDERS = ["sf0.001", "odd"]
@@ -19,11 +19,11 @@ def tables(request, data_root):
     return folder, duckdb_over(folder)
 
 
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+@pytest.mark.parametrize("name", sorted(RESULT_SQL))
 def test_job_matches_sql(spark, tables, name):
     folder, con = tables
     result = getattr(jobs, name)(spark, folder)
-    duck = con.execute(ORACLE_SQL[name])
+    duck = con.execute(RESULT_SQL[name])
     assert result.columns == [c[0] for c in duck.description]
     problem = compare(result.collect(), duck.fetchall())
     assert problem is None, problem

@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import Row
 
+from mixlens import jobs
 from mixlens.plans import propensity
 
 
@@ -34,3 +35,16 @@ def test_scores_are_probabilities(spark):
     scored = model.transform(feats.filter("label IS NULL")).collect()
     assert len(scored) == 200
     assert all(0.0 <= r.probability[1] <= 1.0 for r in scored)
+
+
+def test_repeated_outcomes_do_not_add_touches(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    touches = {r.opp_id: r["count"] for r in jobs.campaign_mix(spark, folder).groupBy("opp_id").count().collect()}
+    info = jobs.read_opp_info(spark, folder)
+    scored = propensity.win_propensity(jobs.campaign_mix(spark, folder), info.union(info)).collect()
+    assert scored and all(r.n_touches == touches[r.opp_id] for r in scored)
+
+
+def test_no_closed_opportunity_gives_no_rows(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    assert propensity.win_propensity(jobs.campaign_mix(spark, folder).limit(0), jobs.read_opp_info(spark, folder)).collect() == []

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import os
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from mixlens import jobs
+from mixlens.plans import refresh
 from mixlens.plans.refresh import attribution_refresh
 from mixlens.sources import fetch_by_keys, read_crm_events, read_opp_info
+from mixlens.sources.crm import read_table
 from mixlens.sources.sinks import current_run, read_current, write_csv_export, write_scorecards, write_table
 
 
@@ -55,15 +59,53 @@ def test_refresh_twice_gives_same_counts(spark, scratch, data_root):
     assert first["campaign_scorecard"] == jobs.campaign_scorecard(spark, folder).count()
 
 
-def test_fetch_by_keys_inline_and_semi_join(spark, data_root):
+def test_stopped_refresh_leaves_the_old_set(spark, scratch, data_root, monkeypatch):
     folder = f"{data_root}/sf0.001"
-    info = read_opp_info(spark, folder)
-    keys = jobs.attributed_opp_ids(spark, folder)
-    expected = sorted(map(tuple, jobs.outcome_lookup(spark, folder).collect()))
-    inline = fetch_by_keys(info.select(*jobs.outcome_lookup(spark, folder).columns), keys, max_inline=100000)
-    semi = fetch_by_keys(info.select(*jobs.outcome_lookup(spark, folder).columns), keys, max_inline=1)
-    assert "In" in inline._jdf.queryExecution().optimizedPlan().toString() or inline.count() >= 0
-    assert sorted(map(tuple, inline.collect())) == expected
-    assert sorted(map(tuple, semi.collect())) == expected
-    empty = fetch_by_keys(info, keys.filter(F.lit(False)))
-    assert empty.count() == 0
+    log, info = read_crm_events(spark, folder), read_opp_info(spark, folder)
+    attribution_refresh(spark, log, info, scratch)
+    before = refresh.published_run(spark, scratch)
+    with monkeypatch.context() as m, pytest.raises(OSError):
+        m.setattr(refresh, "write_csv_export", lambda *a: (_ for _ in ()).throw(OSError("stopped")))
+        attribution_refresh(spark, log, info, scratch)
+    assert refresh.published_run(spark, scratch) == before
+    attribution_refresh(spark, log, info, scratch)
+    assert refresh.published_run(spark, scratch) > before
+
+
+def test_refresh_of_an_empty_log(spark, scratch, data_root):
+    log, info = read_crm_events(spark, f"{data_root}/sf0.001"), read_opp_info(spark, f"{data_root}/sf0.001")
+    rows = attribution_refresh(spark, log.limit(0), info, scratch).collect()
+    assert sorted((r.output, r.n_rows) for r in rows) == [("campaign_mix", 0), ("campaign_scorecard", 0), ("slicer_export", 0)]
+
+
+def test_written_reports_hold_the_rows(spark, scratch, data_root):
+    folder = f"{data_root}/sf0.001"
+    export = jobs.slicer_export(spark, folder, scratch)
+    csv = spark.read.option("header", True).csv(current_run(spark, scratch, "slicer_export"))
+    key = ["contact_id", "opp_id", "campaign_id", "stage_name"]
+    text = lambda df: sorted(tuple(v or "NA" for v in r) for r in df.select(*key).collect())
+    assert csv.columns == export.columns and text(csv) == text(export)
+    card = jobs.campaign_scorecard(spark, folder, scratch)
+    csv = spark.read.option("header", True).csv(current_run(spark, scratch, "campaign_scorecard_14_days"))
+    assert sorted((int(r.campaign_yr), int(r.n_camp)) for r in csv.collect()) == sorted((r.campaign_yr, r.n_camp) for r in card.collect())
+
+
+def test_unreadable_cells_are_reported(spark, scratch, data_root):
+    raw = read_table(spark, f"{data_root}/sf0.001", "crm_export_text")
+    # Cells made up for the test: two unreadable amounts and one impossible date.
+    cells = raw.limit(4).withColumns({"opp_amount": F.element_at(F.array(*map(F.lit, ["12", "n/a", "EUR 5", "NA"])), F.row_number().over(Window.orderBy("line_no"))), "event_date": F.lit("2019-13-45")})
+    cells.write.parquet(f"{scratch}/crm_export_text.parquet")
+    typed = jobs.event_log_ingest(spark, scratch, f"{scratch}/out")
+    assert sorted(r.opp_amount or 0 for r in typed.collect()) == [0, 0, 0, 12.0]
+    report = {r[0]: r.n_failed for r in read_current(spark, f"{scratch}/out", "parse_failures").collect()}
+    assert report["opp_amount"] == 2 and report["event_date"] == 4
+
+
+def test_fetch_by_keys_in_database_and_by_join(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    expected = jobs.outcome_lookup(spark, folder)
+    info, keys = read_opp_info(spark, folder).select(*expected.columns), jobs.attributed_opp_ids(spark, folder)
+    rows = sorted(map(str, expected.collect()))
+    for in_database in (True, False):
+        assert sorted(map(str, fetch_by_keys(info, keys, in_database=in_database).collect())) == rows
+        assert fetch_by_keys(info, keys.filter(F.lit(False)), in_database=in_database).count() == 0

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from mixlens import jobs
-from mixlens.sources.sinks import read_current
+from mixlens.sources.sinks import current_run, read_current
 from mixlens.streaming.incremental import IncrementalAttribution, TouchCountsStream, log_stream, run_to_completion
 
 
@@ -54,7 +54,9 @@ def test_replayed_batch_changes_nothing(spark, arrival_files):
     job = IncrementalAttribution(root)
     for i, p in enumerate(paths):
         job.process_batch(spark.read.parquet(p), i)
-    job.process_batch(spark.read.parquet(paths[1]), 1)
+    before = current_run(spark, root, "campaign_mix")
+    job.process_batch(spark.read.parquet(paths[-1]), len(paths) - 1)
+    assert current_run(spark, root, "campaign_mix") > before
     assert _same(read_current(spark, root, "campaign_mix"), jobs.campaign_mix(spark, batch_dir))
 
 
@@ -64,7 +66,7 @@ def test_touch_counts_with_replay(spark, arrival_files):
     job = TouchCountsStream(root)
     for i, p in enumerate(paths):
         job.process_batch(spark.read.parquet(p), i)
-    job.process_batch(spark.read.parquet(paths[2]), 2)
+    job.process_batch(spark.read.parquet(paths[-1]), len(paths) - 1)
     got = read_current(spark, root, "touch_counts")
     from pyspark.sql import functions as F
     from mixlens.functions import utc_date
@@ -73,3 +75,19 @@ def test_touch_counts_with_replay(spark, arrival_files):
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("contact_id").alias("n_contacts"),
         F.count_distinct("lead_id").alias("n_leads"))
     assert _same(got.select(*exact.columns), exact)
+
+
+@pytest.mark.parametrize("one_file", [True, False])
+def test_jobs_read_the_whole_log_and_resume(spark, arrival_files, scratch, one_file):
+    _, paths = arrival_files
+    table = os.path.join(scratch, "crm_events.parquet")
+    if one_file:
+        os.link(paths[0], table)
+    else:
+        os.makedirs(table)
+        for i, p in enumerate(paths[:2]):
+            os.link(p, os.path.join(table, f"part-{i:05d}.parquet"))
+    assert _same(jobs.campaign_mix_incremental(spark, scratch), jobs.campaign_mix(spark, scratch))
+    if not one_file:
+        os.link(paths[2], os.path.join(table, "part-00002.parquet"))
+        assert _same(jobs.campaign_mix_incremental(spark, scratch), jobs.campaign_mix(spark, scratch))
