@@ -91,20 +91,18 @@ def _grams(words: Letters, which: np.ndarray, size: int) -> tuple[np.ndarray, np
 def _count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of words (order 0) and character n-grams per language."""
     for batch in batches:
-        langs = batch.column("lang").to_pandas().to_numpy()
-        parts = []
+        codes, names = pd.factorize(batch.column("lang").to_pandas())
         for at, _, data, offsets in text_slices(batch.column("text")):
             words = _letters(data, offsets)
             every = np.arange(len(words.start))
-            names = langs[at + words.row]
-            parts.append(pd.DataFrame({"lang": names, "order": 0, "hash": words.hashes(words.start, words.end).view(np.int64)}))
-            for size in range(1, LONGEST + 1):
-                start, word = _grams(words, every, size)
-                found = words.hashes(start, start + size).view(np.int64)
-                parts.append(pd.DataFrame({"lang": names[word], "order": size, "hash": found}))
-        if parts:
-            counts = pd.concat(parts).groupby(["lang", "order", "hash"]).size().reset_index(name="n")
-            yield pa.RecordBatch.from_pandas(counts.astype({"order": "int32", "n": "int64"}), preserve_index=False)
+            for order in range(LONGEST + 1):
+                start, word = _grams(words, every, order) if order else (words.start, every)
+                hashes = words.hashes(start, start + order if order else words.end)
+                code = codes[at + words.row[word]]
+                for c in np.unique(code):
+                    found, n = np.unique(hashes[code == c], return_counts=True)
+                    counts = {"lang": names[c], "order": np.int32(order), "hash": found.view(np.int64), "n": n.astype(np.int64)}
+                    yield pa.RecordBatch.from_pandas(pd.DataFrame(counts).astype({"order": "int32"}), preserve_index=False)
 
 
 @dataclass

@@ -147,14 +147,18 @@ def language_references(counts: DataFrame) -> dict[str, tuple[list[float], list[
     return found
 
 
-def judged(docs: DataFrame) -> DataFrame:
+def judged(docs: DataFrame, store: bool = True) -> DataFrame:
     """``docs`` without ``text``, with counts, distances, ``base_failed`` and ``kept``.
 
     ``docs`` needs ``text`` and ``lang``; rows with a null or unlisted language
     are judged but add nothing to references.  Without any reference only the
     base rules hold.  Repeated rows get equal results; blank texts are rejected.
+    Without ``store``, counts are worked out twice rather than written, which
+    saves the space of large columns that ``docs`` carries along.
     """
-    counts = stored(text_counts(docs), "quality-counts")
+    counts = text_counts(docs)
+    if store:
+        counts = stored(counts, "quality-counts")
     references = language_references(counts)
     words = _shares(F.concat("common", F.array(F.col("n_words") - F.aggregate("common", F.lit(0), lambda a, b: a + b))), F.col("n_words"))
     classes = _shares(F.col("classes"), F.aggregate("classes", F.lit(0).cast("long"), lambda a, b: a + b))
@@ -178,7 +182,7 @@ def judged(docs: DataFrame) -> DataFrame:
 
 def keep_good_texts(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass all rules, with the columns they came with."""
-    return judged(docs.select(F.struct("*").alias("row"), "text", "lang")).filter("kept").select("row.*")
+    return judged(docs.select(F.struct("*").alias("row"), "text", "lang"), store=False).filter("kept").select("row.*")
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
