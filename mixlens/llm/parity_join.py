@@ -190,22 +190,14 @@ def _linked(pairs: DataFrame, sets: DataFrame, whole: DataFrame, percent: int) -
     )
 
 
-def _shared_blocks(members: DataFrame) -> DataFrame:
-    """``members`` (``key``, ``set_id``) of blocks with several sets, each set labelled as a group of its own.
-
-    Both sides of the join take the same columns from one exchange, which Spark
-    then runs once.
-    """
-    dealt = members.repartition("key")
-    blocks = dealt.groupBy("key").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most")).filter("least != most")
-    return dealt.join(blocks.select("key"), "key").withColumn("label", F.col("set_id"))
-
-
-def _still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """``members`` of blocks that hold several groups, with the group as ``label``."""
-    members = members.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").select(
-        "key", "set_id", F.coalesce("component", "set_id").alias("label")
-    )
+def _still_apart(members: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """``members`` (``key``, ``set_id``) of blocks that hold several groups, with the group as ``label``."""
+    if groups is None:
+        members = members.withColumn("label", F.col("set_id"))
+    else:
+        members = members.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").select(
+            "key", "set_id", F.coalesce("component", "set_id").alias("label")
+        )
     mixed = members.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).filter("least != most")
     return members.join(mixed.select("key"), "key")
 
@@ -253,7 +245,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         "parity-sets",
     )
     members = filled.join(sets.select("set_id", "doc_id"), ["set_id", "doc_id"]).select("set_id", F.explode("keys").alias("key"))
-    members = stored(_shared_blocks(members), "parity-blocks")
+    members = stored(_still_apart(members, None), "parity-blocks")
     holders = sets.join(members.select("set_id").distinct(), "set_id", "left_semi").select("set_id", "doc_id")
     whole = docs.select("doc_id", "text").join(holders, "doc_id").select("set_id", "text")
     whole = stored(whole.mapInArrow(_sets(width), "set_id bigint, shingles array<bigint>"), "parity-shingles")
@@ -284,10 +276,11 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     groups = stored(near_duplicates(docs, width, percent), "near-copies").filter("n_shingles > 0 and component_id is not null")
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
     first = groups.groupBy("component_id").agg(F.min(place).alias("first"))
-    others = groups.join(first, "component_id").filter(place != F.col("first")).select("doc_id", "text_key").distinct()
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint").alias("id"), F.xxhash64("text").alias("key"))
-    goes = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key"))
-    return rows.join(others, goes, "left_anti").dropDuplicates(["id", "key"]).select("row.*")
+    mark = lambda key: F.xxhash64(F.col("doc_id").cast("bigint"), key).alias("mark")
+    others = groups.join(first, "component_id").filter(place != F.col("first")).select(mark("text_key")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), mark(F.xxhash64("text")))
+    # Both steps need the texts dealt by the same column, so they move once.
+    return rows.join(others, "mark", "left_anti").dropDuplicates(["mark"]).select("row.*")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
