@@ -6,8 +6,10 @@ shingles.  Every shingle flips bits of a parity sketch, so the number of
 differing parts of two sketches never exceeds the number of differing
 shingles.  The sketch of a size band is cut into more blocks than a linked
 pair of that band can differ in; by the pigeonhole principle a linked pair
-agrees on whole blocks, and an equi-join on blocks finds it.  Candidates are
-then verified against the sets themselves.
+agrees on whole blocks, and an equi-join on blocks finds it.  Of a set with d
+differences to allow for, the d + 1 fullest blocks are enough: they are the ones
+least likely to agree by chance or through a passage that many texts share.
+Candidates are then verified against the sets themselves.
 
 Equal sets are merged before the join.  In each block every set is compared
 with a few hubs, in two turns, which merges most groups.  Only sets that are still
@@ -87,11 +89,17 @@ def _agreeing(differences: int) -> int:
     return 3 if differences <= 3 else 2 if differences <= 9 else 1
 
 
-def _block_keys(shingles: np.ndarray, level: int) -> np.ndarray:
-    """Join keys of one set in one size band."""
+def _block_keys(shingles: np.ndarray, level: int, percent: int) -> np.ndarray:
+    """Join keys of one set in one size band.
+
+    A set that can differ from a linked one in d shingles shares all but d of
+    its filled blocks with it.  If both are ordered alike, the first d + 1 of
+    each then have a block in common.
+    """
     differences = int(_levels()[level])
     together = _agreeing(differences)
-    blocks = differences + max(together, 2)
+    # Some blocks stay empty, so large sets have more of them than they need.
+    blocks = differences + together if together > 1 else differences * 7 // 5 + 2
     # Blocks are ranges of the hash, so sorted shingles are in block order.
     block = (shingles >> np.uint64(20)) * np.uint64(blocks) >> np.uint64(HASH_BITS - 20)
     begins = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1])))
@@ -99,9 +107,14 @@ def _block_keys(shingles: np.ndarray, level: int) -> np.ndarray:
     parity[block[begins]] = np.bitwise_xor.reduceat(mix(shingles ^ _SALT), begins)
     base = np.uint64(level) << np.uint64(40)
     if together == 1:
-        # A linked pair agrees on two blocks at least: empty ones only matter to sets with two of them.
-        numbers = np.arange(blocks) if blocks - len(begins) >= 2 else block[begins].astype(np.int64)
-        return mix(parity[numbers] ^ mix(base + numbers.astype(np.uint64)))
+        keys = mix(parity ^ mix(base + np.arange(blocks, dtype=np.uint64)))
+        needed = min(differences, most_differences(len(shingles), percent)) + 1
+        if len(begins) < needed:
+            # Two such sets may only agree on blocks that are empty in both.
+            return keys
+        filled = keys[block[begins]]
+        held = np.diff(begins, append=len(shingles))
+        return filled[np.lexsort((filled, -held))[:needed]]
     keys = np.full(1, base, np.uint64)
     chosen = np.array(list(combinations(range(blocks), together)))
     for i in range(together):
@@ -109,6 +122,16 @@ def _block_keys(shingles: np.ndarray, level: int) -> np.ndarray:
     return keys
 
 
+def join_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of one set; sets that are linked but not equal have one in common.  ``shingles`` are sorted."""
+    size = len(shingles)
+    # Bands that the smaller set of a pair may lie in, if this set is the larger or the smaller one.
+    low = np.searchsorted(_levels(), most_differences(-(-size * percent // 100), percent))
+    high = np.searchsorted(_levels(), most_differences(size, percent))
+    found = [_block_keys(shingles, n, percent) for n in range(max(low, 1), high + 1)]
+    return np.concatenate(found) if found else np.zeros(0, np.uint64)
+
+
 PARTS = [f"p{i}" for i in range(SKETCH_WORDS)]
 PROFILE = f"doc_id bigint, text_key bigint, n_shingles bigint, set_id bigint, {', '.join(f'{p} bigint' for p in PARTS)}, keys array<bigint>"
 
@@ -121,9 +144,6 @@ def _profiles(percent: int, width: int):
             for at, to, data, offsets in text_slices(batch.column(1)):
                 shingles, begins = _shingles(data, offsets, width)
                 sizes = np.diff(begins)
-                # Bands that the smaller set of a pair may lie in, if this set is the larger or the smaller one.
-                low = np.searchsorted(_levels(), most_differences(-(-sizes * percent // 100), percent))
-                high = np.searchsorted(_levels(), most_differences(sizes, percent))
                 marks, flips = mix(shingles), (mix(shingles ^ _STEP) >> np.uint64(56)).astype(np.int64)
                 prints = np.zeros(to - at, np.uint64)
                 sketches = np.zeros((to - at, SKETCH_WORDS), np.int64)
@@ -133,9 +153,7 @@ def _profiles(percent: int, width: int):
                     prints[r] = np.add.reduce(marks[part])
                     odd = np.bincount(flips[part], minlength=64 * SKETCH_WORDS) & 1
                     sketches[r] = np.packbits(odd.astype(np.uint8)).view(np.int64)
-                    bands = range(max(low[r], 1), high[r] + 1)
-                    if bands:
-                        keys[r] = np.concatenate([_block_keys(shingles[part], n) for n in bands])
+                    keys[r] = join_keys(shingles[part], percent)
                 ends = np.concatenate(([0], np.cumsum([len(k) for k in keys]))).astype(np.int32)
                 lists = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(keys).view(np.int64)))
                 columns = [*(batch.column(i).slice(at, to - at) for i in (0, 2)), sizes.astype(np.int64), prints.view(np.int64)]

@@ -31,6 +31,20 @@ def test_near_copies_match_all_pairs(spark):
     assert {r.doc_id: r.component_id for r in found} == group
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_have_a_key_in_common(percent):
+    rnd = np.random.default_rng(percent)
+    draw = lambda n: rnd.integers(0, 1 << parity_join.HASH_BITS, n, dtype=np.uint64)
+    for _ in range(3000):
+        shared = draw(int(np.exp(rnd.uniform(1.5, 7))))
+        # As many differences as a link allows, split at random between both sets.
+        apart = len(shared) * (100 - percent) // percent
+        ours = rnd.integers(0, apart + 1)
+        a, b = (np.unique(np.concatenate([shared, draw(n)])) for n in (ours, apart - ours))
+        if apart:
+            assert np.intersect1d(parity_join.join_keys(a, percent), parity_join.join_keys(b, percent)).size
+
+
 def test_repeated_windows_and_lines(spark):
     texts = [(1, "a b c d e f a b c d e"), (2, "one\none\n\n\ntwo"), (3, "w " * 40), (4, prose(1))]
     rows = {r.doc_id: r for r in quality_rules.text_counts(documents(spark, texts).select("doc_id", "text")).collect()}
