@@ -20,7 +20,7 @@ expand into all their pairs, and no link between groups is missed.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, reduce
 from itertools import combinations
 
 import numpy as np
@@ -38,6 +38,8 @@ SKETCH_WORDS = 4
 # Sets of a block that all others are compared with in one turn, and the number of turns.
 HUBS = 8
 TURNS = 2
+# Block keys are dealt out in this many passes, so that only a part of them is on disk at a time.
+PASSES = 4
 
 _STEP = np.uint64(0x9FB21C651E98DF25)
 _SALT = np.uint64(0x2545F4914F6CDD1D)
@@ -220,6 +222,13 @@ def _still_apart(members: DataFrame, groups: DataFrame | None) -> DataFrame:
     return members.join(mixed.select("key"), "key")
 
 
+def _shared_blocks(filled: DataFrame, sets: DataFrame, part: int) -> DataFrame:
+    """Members of the blocks that several sets have in common, for one part of all block keys."""
+    keys = F.filter("keys", lambda key: F.pmod(key, F.lit(PASSES)) == part)
+    chosen = filled.select("set_id", "doc_id", keys.alias("keys")).join(sets.select("set_id", "doc_id"), ["set_id", "doc_id"])
+    return stored(_still_apart(chosen.select("set_id", F.explode("keys").alias("key")), None), "parity-blocks")
+
+
 def _hub_pairs(members: DataFrame, turn: int) -> DataFrame:
     """Every member paired with a few of its block's sets, other ones each turn, that are in other groups."""
     drawn = [
@@ -262,8 +271,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         filled.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), *[F.min(c).alias(c) for c in ("n_shingles", *PARTS)]),
         "parity-sets",
     )
-    members = filled.join(sets.select("set_id", "doc_id"), ["set_id", "doc_id"]).select("set_id", F.explode("keys").alias("key"))
-    members = stored(_still_apart(members, None), "parity-blocks")
+    members = reduce(DataFrame.union, [_shared_blocks(filled, sets, part) for part in range(PASSES)])
     holders = sets.join(members.select("set_id").distinct(), "set_id", "left_semi").select("set_id", "doc_id")
     whole = docs.select("doc_id", "text").join(holders, "doc_id").select("set_id", "text")
     whole = stored(whole.mapInArrow(_sets(width), "set_id bigint, shingles array<bigint>"), "parity-shingles")
