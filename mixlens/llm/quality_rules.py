@@ -5,7 +5,10 @@ words inside five-word windows that occur more than once.  The second rules
 compare the text's histogram of character classes, and that of common words,
 with the references of all languages by Jensen-Shannon distance; a text that is
 far from every language is rejected.  References are sums over the corpus
-itself.  Short texts are not judged by distance, as their histograms say little.
+itself, without the texts that are far from the median text of every language,
+so that junk has no part in them.  The fewer words a text has, the further chance
+takes its word histogram from the reference, and the more is allowed; the
+shortest texts are not judged by distance.
 """
 
 from __future__ import annotations
@@ -33,8 +36,15 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 # Texts with fewer words are not compared with references.
 MIN_COMPARED_WORDS = 40
-MAX_CLASS_DISTANCE = 0.3
-MAX_WORD_DISTANCE = 0.35
+MAX_CLASS_DISTANCE = 0.18
+# Numbers and addresses move the characters of a short text, but not its words: with
+# this share of common words, more distance is allowed.
+MIN_COMMON_SHARE = 0.07
+MAX_CLASS_DISTANCE_WITH_COMMON = 0.3
+# For endless texts; chance adds WORD_CHANCE / sqrt(words).
+MAX_WORD_DISTANCE = 0.12
+WORD_CHANCE = 2.0
+MAX_WORD_DISTANCE_SHORT = 0.35
 
 SPACES = r"[ \t-\r]+"
 
@@ -135,10 +145,28 @@ def js_distance(p: Column, q: list[float]) -> Column:
     return F.sqrt(F.greatest(total / 2, F.lit(0.0)))
 
 
-def language_references(counts: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
-    """Class and common-word shares per language of ``COMMON_WORDS``, summed over the corpus."""
+def _nearest(p: Column, references: list[list[float]]) -> Column:
+    """Distance between ``p`` and the closest reference; 0 without any."""
+    found = [js_distance(p, q) for q in references]
+    return reduce(F.least, found) if len(found) > 1 else found[0] if found else F.lit(0.0)
+
+
+def _class_shares() -> Column:
+    return _shares(F.col("classes"), F.aggregate("classes", F.lit(0).cast("long"), lambda a, b: a + b))
+
+
+def _median_classes(known: DataFrame) -> list[list[float]]:
+    """Class shares of the median text of each language, which junk does not move while it is the smaller part."""
+    shares = known.select("lang", _class_shares().alias("shares"))
+    medians = [F.percentile_approx(F.col("shares")[i], 0.5, 1000) for i in range(len(CLASSES))]
+    # One row for each language at most.
+    rows = [values for _, *values in shares.groupBy("lang").agg(*medians).collect()]
+    return [[x / sum(values) for x in values] for values in rows if sum(values)]
+
+
+def _summed(known: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
+    """Class and common-word shares per language, over all texts of ``known`` together."""
     sums = [F.sum(F.col("classes")[i]) for i in range(len(CLASSES))] + [F.sum(F.col("common")[i]) for i in range(len(LISTED))]
-    known = counts.filter(F.col("lang").isin(list(COMMON_WORDS)) & ~base_failed())
     found = {}
     # One row for each language at most.
     for lang, total, *values in known.groupBy("lang").agg(F.sum("n_words"), *sums).collect():
@@ -147,6 +175,23 @@ def language_references(counts: DataFrame) -> dict[str, tuple[list[float], list[
     return found
 
 
+def language_references(counts: DataFrame) -> dict[str, tuple[list[float], list[float]]]:
+    """Class and common-word shares per language of ``COMMON_WORDS``, summed over the corpus without its junk.
+
+    A language whose texts are all far from the median texts is summed whole.
+    """
+    known = counts.filter(F.col("lang").isin(list(COMMON_WORDS)) & ~base_failed())
+    near = _nearest(_class_shares(), _median_classes(known)) <= MAX_CLASS_DISTANCE
+    return _summed(known) | _summed(known.filter(near))
+
+
+def near_a_language() -> Column:
+    """Whether ``class_distance`` and ``word_distance`` are those of natural text of ``n_words`` words."""
+    classes = F.when(F.col("common_share") >= MIN_COMMON_SHARE, MAX_CLASS_DISTANCE_WITH_COMMON).otherwise(MAX_CLASS_DISTANCE)
+    words = F.least(MAX_WORD_DISTANCE + WORD_CHANCE / F.sqrt(F.greatest("n_words", F.lit(1))), F.lit(MAX_WORD_DISTANCE_SHORT))
+    return (F.col("class_distance") <= classes) & (F.col("word_distance") <= words)
+
+
 def judged(docs: DataFrame) -> DataFrame:
     """``docs`` without ``text``, with counts, distances, ``base_failed`` and ``kept``.
 
@@ -156,23 +201,16 @@ def judged(docs: DataFrame) -> DataFrame:
     """
     counts = stored(text_counts(docs), "quality-counts")
     references = language_references(counts)
-    words = _shares(F.concat("common", F.array(F.col("n_words") - F.aggregate("common", F.lit(0), lambda a, b: a + b))), F.col("n_words"))
-    classes = _shares(F.col("classes"), F.aggregate("classes", F.lit(0).cast("long"), lambda a, b: a + b))
-    nearest = lambda found: reduce(F.least, found) if len(found) > 1 else found[0] if found else F.lit(0.0)
-    shares = counts.withColumns({"_classes": classes, "_shares": words})
+    listed = F.aggregate("common", F.lit(0), lambda a, b: a + b)
+    words = _shares(F.concat("common", F.array(F.col("n_words") - listed)), F.col("n_words"))
+    shares = counts.withColumns({"_classes": _class_shares(), "_shares": words})
     return (
-        shares.withColumn("class_distance", nearest([js_distance(F.col("_classes"), c) for c, _ in references.values()]))
-        .withColumn("word_distance", nearest([js_distance(F.col("_shares"), w) for _, w in references.values()]))
+        shares.withColumn("class_distance", _nearest(F.col("_classes"), [c for c, _ in references.values()]))
+        .withColumn("word_distance", _nearest(F.col("_shares"), [w for _, w in references.values()]))
+        .withColumn("common_share", 1 - F.element_at("_shares", -1))
         .withColumn("base_failed", base_failed())
-        .withColumn(
-            "kept",
-            ~F.col("base_failed")
-            & (
-                (F.col("n_words") < MIN_COMPARED_WORDS)
-                | ((F.col("class_distance") <= MAX_CLASS_DISTANCE) & (F.col("word_distance") <= MAX_WORD_DISTANCE))
-            ),
-        )
-        .drop("_classes", "_shares", "classes", "common")
+        .withColumn("kept", ~F.col("base_failed") & ((F.col("n_words") < MIN_COMPARED_WORDS) | near_a_language()))
+        .drop("_classes", "_shares", "classes", "common", "common_share")
     )
 
 

@@ -52,6 +52,21 @@ def test_repeated_windows_and_lines(spark):
     assert rows[2].n_dup_lines == 1
 
 
+def test_junk_does_not_shape_the_references(spark):
+    # Made-up word lists and a made-up telephone and card number.
+    def listed(seed, size, gap):
+        rnd = random.Random(seed)
+        return gap.join("".join(rnd.choices("aeinorst", k=6)) for _ in range(size))
+
+    good = [(i, prose(i, size=200)) for i in range(30)]
+    cut_up = [(100 + i, listed(i, 300, " | ")) for i in range(12)]
+    plain = [(200, listed(99, 900, " "))]
+    numbers = [(300, prose(7, size=50) + " call +1 (487) 555-0109 or 4736962573099581")]
+    rows = quality_rules.judged(documents(spark, good + cut_up + plain + numbers).select("doc_id", "text", "lang")).collect()
+    assert not any(r.base_failed for r in rows)
+    assert {r.doc_id for r in rows if r.kept} == {i for i, _ in good + numbers}
+
+
 def test_licences(spark):
     texts = [
         (1, "Released under the MIT License. Under the MIT license!"),
