@@ -1,13 +1,14 @@
 """URL filter with empirical-Bayes host reputation.
 
-Explicit rules judge the pages that they fit, and those pages are the labelled
-outcomes from which every host earns a reputation.  A host's share of allowed
+Every host earns its reputation by the texts of its pages: those that pass the
+quality rules are good outcomes, the others bad ones.  A host's share of good
 pages is shrunk towards that of its registered domain, the domain's towards
 that of its suffix, and the suffix's towards the overall share.  How strongly
 follows from the data: the more the members of a level differ beyond chance,
 the weaker the prior that their parent sets (method of moments for the
-beta-binomial).  A page without a rule is blocked when even the upper bound of
-its host's posterior share is too low.
+beta-binomial).  A page is blocked when even the upper bound of its host's
+posterior share is too low.  Explicit URL rules override this for the pages that
+they fit, and say nothing about other pages.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mixlens.llm import quality_rules
 from mixlens.llm.storage import stored
 from mixlens.sources.crm import read_table
 
@@ -36,6 +38,11 @@ DEVIATIONS = 1.64
 # Least strength of a prior, in pages.
 WEAKEST = 1.0
 
+# Parts of a page that are not its text; headings often repeat its first words.
+ASIDE = r"(?is)<!--.*?-->|<(head|script|style|nav|header|footer|aside|h[1-6])\b.*?</\1\s*>"
+# "&" comes last, so that nothing is decoded twice.
+ENTITIES = {"&nbsp;": " ", "&quot;": '"', "&lt;": "<", "&gt;": ">", "&amp;": "&"}
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -46,6 +53,19 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return host, F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)
 
 
+def page_text(html: Column) -> Column:
+    """Running text of a page, without markup, menus and headings."""
+    text = F.regexp_replace(F.regexp_replace(html, ASIDE, " "), r"<[^>]*>", " ")
+    for entity, char in ENTITIES.items():
+        text = F.replace(text, F.lit(entity), F.lit(char))
+    return text
+
+
+def page_language(html: Column) -> Column:
+    """Language that the page declares, without its region; empty if it declares none."""
+    return F.lower(F.regexp_extract(html, r"""(?i)<html\b[^>]*?\slang\s*=\s*["']?([a-z]+)""", 1))
+
+
 def fitting_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Column:
     """The longest rule that fits, or null."""
     found = F.lit(None).cast("string")
@@ -118,22 +138,25 @@ def host_reputation(pages: DataFrame) -> DataFrame:
 def judge_urls(pages: DataFrame, rules: Mapping[str, str] = RULES, min_good_share: float = MIN_GOOD_SHARE) -> DataFrame:
     """Allow or block every page by its URL.
 
-    ``pages`` needs ``page_id`` and ``url``; other columns are ignored.
+    ``pages`` needs ``page_id`` and ``url``, and ``html`` for reputations; a page
+    whose ``html`` is null or missing is no outcome.  Other columns are ignored.
     Returns one row per input row: ``page_id``, ``host``, ``path``, ``rule``
     (null where none fits), ``verdict``, and the host's reputation.  Null or
     malformed URLs have an empty host and share its reputation.  Repeated rows
-    count as often as they occur.  Without any labelled page all shares are one half.
+    count as often as they occur.  Without any outcome all shares are one half.
     """
     host, path = url_parts(F.col("url"))
-    parts = pages.select("page_id", host.alias("host"), path.alias("path"))
+    html = F.col("html").cast("string") if "html" in pages.columns else F.lit(None).cast("string")
+    texts = {"text": page_text(html), "lang": page_language(html), "known": html.isNotNull()}
+    parts = pages.select("page_id", host.alias("host"), path.alias("path"), *[c.alias(name) for name, c in texts.items()])
     parts = parts.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), rules))
     said = F.lit(None).cast("string")
     for rule, verdict in rules.items():
         said = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(said)
-    parts = parts.withColumn("said", said)
-    reputation = host_reputation(parts.select("host", (F.col("said") == "allow").cast("long").alias("good")))
+    parts = quality_rules.judged(parts.withColumn("said", said))
+    reputation = host_reputation(parts.select("host", F.when(F.col("known"), F.col("kept").cast("long")).alias("good")))
     earned = F.when(F.col("upper_share") < min_good_share, F.lit("block")).otherwise(F.lit("allow"))
-    return parts.join(reputation, "host").select(
+    return parts.select("page_id", "host", "path", "rule", "said").join(reputation, "host").select(
         "page_id",
         "host",
         "path",

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from mixlens.llm import byte_bpe, contamination, language_id, license_index, parity_join, personal_data, quality_model, quality_rules
+from mixlens.llm import byte_bpe, contamination, host_reputation, language_id, license_index, parity_join, personal_data, quality_model, quality_rules
 from tests.llm.rows import WORDS, documents, prose
 
 
@@ -67,6 +67,22 @@ def test_junk_does_not_shape_the_references(spark):
     assert {r.doc_id for r in rows if r.kept} == {i for i, _ in good + numbers}
 
 
+def test_hosts_are_judged_by_their_pages(spark):
+    # Made-up pages: one host repeats itself, its neighbour under the same suffix has prose.
+    page = lambda text: f'<html lang="en"><head><title>x</title></head><body><nav>menu</nav><p>{text}</p></body></html>'
+    pages = [(i, f"http://good.net/en/{i}", page(prose(i))) for i in range(30)]
+    pages += [(100 + i, f"http://bad.org/en/{i}", page("buy this now " * 40)) for i in range(30)]
+    pages += [(200, "http://good.net/es/1", page(prose(200))), (201, "http://fine.org/1", page(prose(201)))]
+    pages += [(300 + i, f"http://fine.org/en/{i}", page(prose(i + 300))) for i in range(30)]
+    rows = host_reputation.judge_urls(spark.createDataFrame(pages, "page_id int, url string, html string")).collect()
+    assert {(r.host, r.rule, r.verdict) for r in rows} == {
+        ("good.net", None, "allow"),
+        ("good.net", "net/es/", "block"),
+        ("bad.org", None, "block"),
+        ("fine.org", None, "allow"),
+    }
+
+
 def test_licences(spark):
     texts = [
         (1, "Released under the MIT License. Under the MIT license!"),
