@@ -11,11 +11,12 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mixlens.plans import approx as apx
 from mixlens.plans import attribute as att
 from mixlens.plans import diagnostics as diag
-from mixlens.plans import identity, ingest, propensity
+from mixlens.plans import credit, funnel, identity, ingest, propensity
 from mixlens.plans import refresh as rf
 from mixlens.plans import outcomes as oc
 from mixlens.plans import prepare as prep
@@ -144,10 +145,30 @@ def contact_only_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return att.contact_only_mix(prep.touches(log), prep.opp_contacts(log)).select(*LINKED)
 
 
+def stored_campaign_mix(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The attribution table written once under ``out``, with the log row of each touch (``touch_row``).
+
+    Every function in :mod:`mixlens.plans.outcomes` and :mod:`mixlens.plans.reports`
+    can start from this copy, so reports need not build the attribution again.
+    """
+    return _written(spark, _mix(spark, data_dir, ranked=True), out or _folder(spark, data_dir, "reports"), "campaign_mix")
+
+
 def campaign_mix(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The attribution table, written once under ``out`` for the reports that follow."""
-    mix = _mix(spark, data_dir, ranked=True).select(*CAMPAIGN_MIX)
-    return _written(spark, mix, out or _folder(spark, data_dir, "reports"), "campaign_mix")
+    return stored_campaign_mix(spark, data_dir, out).select(*CAMPAIGN_MIX)
+
+
+def lead_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lead-only touches attributed through the contact the lead became, in the attribution table's columns."""
+    log = _log(spark, data_dir)
+    return credit.lead_touch_attribution(log, prep.touches(log), prep.opp_contacts(log)).select(*CAMPAIGN_MIX)
+
+
+def campaign_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of converting contacts that would be lost without each campaign type."""
+    log = _log(spark, data_dir)
+    return credit.campaign_removal_effect(prep.touches(log), prep.opp_contacts(log, ranked=False))
 
 
 def customer_prospect_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,7 +293,7 @@ def campaign_scorecard(spark: SparkSession, data_dir: str, out: str | None = Non
     out = out or _folder(spark, data_dir, "reports")
     card = _written(spark, rep.campaign_scorecard(_qualified(spark, data_dir)), out, "campaign_scorecard_table")
     write_scorecards(card, out)
-    return card
+    return card.orderBy("campaign_yr", F.desc("n_camp"), F.col("campaign_type").asc_nulls_last())
 
 
 def campaign_scorecard_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,6 +306,43 @@ def campaign_id_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.campaign_id_scorecard(_qualified(spark, data_dir))
 
 
+def acc_type_rank_win_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win rate per account type and contact rank."""
+    return rep.acc_type_rank_win_rate(_slicer(spark, data_dir, ranked=True))
+
+
+def scorecard_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Campaign-type scorecards per campaign year and quarter."""
+    return rep.scorecard_by_quarter(_qualified(spark, data_dir))
+
+
+def campaign_sub_type_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scorecards per campaign year, type and sub-type."""
+    return rep.campaign_sub_type_scorecard(_qualified(spark, data_dir), _log(spark, data_dir))
+
+
+def attribution_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit per campaign year and type under first-touch, last-touch and linear attribution."""
+    return credit.attribution_model_comparison(_mix(spark, data_dir), read_opp_info(spark, data_dir))
+
+
+def lead_cohort_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the leads of each creation quarter got."""
+    return funnel.lead_cohort_funnel(_log(spark, data_dir), read_opp_info(spark, data_dir))
+
+
+def pipeline_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opportunities per creation year by how campaigns reached them."""
+    log = _log(spark, data_dir)
+    pairs = prep.opp_contacts(log, ranked=False)
+    return funnel.pipeline_influence(att.link_touches(prep.touches(log), pairs), pairs)
+
+
+def stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days that each qualification stage took, per campaign type."""
+    return funnel.stage_durations(_log(spark, data_dir), _mix(spark, data_dir))
+
+
 def touch_lag_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribution rows per campaign type and larger-lag bucket."""
     return rep.touch_lag_mix(_mix(spark, data_dir))
@@ -458,6 +516,12 @@ def event_log_ingest(spark: SparkSession, data_dir: str, out: str | None = None)
     return _written(spark, ingest.type_export(raw), out, "event_log")
 
 
+def csv_attribution_build(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The flat export built from the raw text export of the log, with every other output written under ``out``."""
+    out = out or _folder(spark, data_dir, "export-build")
+    return rf.build_from_export(spark, read_export_text(spark, data_dir), read_opp_info(spark, data_dir), out)
+
+
 def extra_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guessed types of the export's undeclared columns."""
     return ingest.infer_column_types(read_export_text(spark, data_dir))

@@ -9,7 +9,7 @@ counts, per column, the non-missing cells that did not parse, and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mixlens.functions.parsing import (
@@ -23,25 +23,42 @@ from mixlens.functions.parsing import (
     with_utc_zone,
 )
 from mixlens.schema import (
+    EVENT_LOG,
     EXPORT_DECLARED_DOUBLES,
     EXPORT_DECLARED_STRINGS,
     EXPORT_DECLARED_TIMESTAMPS,
     INGEST_TIMESTAMPS,
 )
 
-# CSV options for the export: headed, quoted with double quotes, nothing treated as null yet.
-CSV_READ_OPTIONS = {"header": "true", "escape": '"', "nullValue": None, "emptyValue": ""}
-
-
 def read_export_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """Read a headed CSV export with every cell as text.
 
     ``multiline`` allows quoted line breaks, at the price of reading each file
-    in one task.
+    in one task.  Columns ``_file``, ``_start`` and ``_at`` tell each row's
+    file, split of the file, and place in it; see :func:`with_line_numbers`.
     """
     reader = spark.read.option("header", "true").option("escape", '"').option("inferSchema", "false")
     reader = reader.option("multiLine", "true" if multiline else "false")
-    return reader.csv(path)
+    place = {"_file": F.col("_metadata.file_path"), "_start": F.col("_metadata.file_block_start"), "_at": F.monotonically_increasing_id()}
+    return reader.csv(path).withColumns(place)
+
+
+def with_line_numbers(landed: DataFrame, key: str = "line_no") -> DataFrame:
+    """Number the rows of a CSV export from 1 in the order of its files and lines.
+
+    ``landed`` holds rows of :func:`read_export_csv` written to a table, so
+    that their places are fixed.  Splits of a file are read in parallel; each
+    row's number is the count of rows in earlier splits plus its place in its
+    own.  An export that brings a column ``key`` keeps those numbers instead.
+    """
+    place = ["_file", "_start", "_at"]
+    if key in landed.columns:
+        return landed.withColumn(key, clean_text(key).cast("bigint")).drop(*place)
+    splits = landed.groupBy("_file", "_start").agg(F.min("_at").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_file", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("_file", "_start", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    numbered = landed.join(splits, ["_file", "_start"])
+    return numbered.select((F.col("_at") + F.col("_shift")).alias(key), *[c for c in landed.columns if c not in place])
 
 
 def _cleaned(raw: DataFrame, key: str | None) -> DataFrame:
@@ -80,6 +97,11 @@ def type_export(raw: DataFrame, key: str = "line_no") -> DataFrame:
     return staged.select(*[F.col(c) if c == key else _typed_column(c, ts) for c in raw.columns])
 
 
+def as_event_log(typed: DataFrame, key: str = "line_no") -> DataFrame:
+    """A typed export under the log's column names, its line number serving as ``event_row``."""
+    return typed.withColumnRenamed(key, "event_row").select(*[c for c in EVENT_LOG if c == "event_row" or c in typed.columns])
+
+
 def parse_failures(raw: DataFrame, key: str = "line_no") -> DataFrame:
     """Per typed column: non-missing cells and how many of them failed to parse."""
     cols = [c for c in raw.columns if c in INGEST_TIMESTAMPS or c in EXPORT_DECLARED_DOUBLES]

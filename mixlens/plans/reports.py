@@ -14,9 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixlens.functions import ratio, strict_sum, strict_sum_where
+from mixlens.functions import quarter_label, ratio, strict_sum, strict_sum_where
 from mixlens.operators import asc_nulls_last_key, first_per_key
 from mixlens.plans.attribute import customer_prospect_pairs, exclude_90plus_pairs
+from mixlens.plans.result_sql import first_rows_sql, scorecard_sql, with_tables
 from mixlens.rules import DEFAULT_RULES, Rules
 from mixlens.schema import OPP_INFO
 
@@ -89,6 +90,19 @@ def win_rate_by_alliance(slicer_rows: DataFrame) -> DataFrame:
     return win_rate_table(first_rows(slicer_rows), ["alliance"], count_opps=True)
 
 
+def acc_type_rank_win_rate(slicer_rows: DataFrame) -> DataFrame:
+    """Win rate per account type and contact rank; an opportunity counts once under each label it has."""
+    by = "acc_type_cont_rank_txt"
+    won = F.coalesce(won_in_quarter_condition(), F.lit(False))
+    out = first_rows(slicer_rows, [by, "opp_id"]).groupBy(by).agg(
+        F.count(F.lit(1)).alias("n_opps"),
+        F.count_if(won).alias("n_won_in_qtr"),
+        strict_sum("opp_amount").alias("created_amount"),
+        strict_sum_where("opp_amount", won).alias("won_in_qtr"),
+    )
+    return out.withColumn("wn_rate", ratio("won_in_qtr", "created_amount")).orderBy(F.col(by).asc_nulls_last())
+
+
 def qualified_win_rate(slicer_rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Overall win rate after the account-type, 90+ days and timeliness rules.
 
@@ -202,6 +216,21 @@ def campaign_scorecard_all_years(qualified_rows: DataFrame) -> DataFrame:
     return out.orderBy(F.col("campaign_yr").asc_nulls_last(), F.desc("n_camp"), F.col("campaign_type").asc_nulls_last())
 
 
+def scorecard_by_quarter(qualified_rows: DataFrame) -> DataFrame:
+    """Campaign-type scorecard per campaign year and quarter; an opportunity counts in each quarter that touched it."""
+    by = ["campaign_yr", "campaign_qtr", "campaign_type"]
+    out = scorecard_table(qualified_rows.withColumn("campaign_qtr", quarter_label("campaign_date")), by)
+    return out.orderBy(*[F.col(c).asc_nulls_last() for c in by])
+
+
+def campaign_sub_type_scorecard(qualified_rows: DataFrame, log: DataFrame) -> DataFrame:
+    """Scorecard per campaign year, type and sub-type; the sub-type is that of each touch's own log row."""
+    kinds = log.filter(F.col("campaign_id").isNotNull()).select(F.col("event_row").alias("touch_row"), "campaign_sub_type")
+    by = ["campaign_yr", "campaign_type", "campaign_sub_type"]
+    out = scorecard_table(qualified_rows.join(kinds, "touch_row"), by)
+    return out.orderBy(F.col("campaign_yr").asc_nulls_last(), F.desc("n_camp"), *[F.col(c).asc_nulls_last() for c in by[1:]])
+
+
 def campaign_scorecard(qualified_rows: DataFrame, years: Sequence[int] = DEFAULT_RULES.scorecard_years) -> DataFrame:
     """Campaign-type scorecard for the given campaign years, largest ``n_camp`` first within a year."""
     rows = qualified_rows.filter(F.col("campaign_yr").isin(*years))
@@ -233,3 +262,20 @@ def touch_lag_mix(mix: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("campaign_type").asc_nulls_last(), F.col("camp_to_opp_cr_conv_max_cat").asc_nulls_last())
     )
+
+
+# DuckDB statements of the results, for checking.
+ACC_TYPE_RANK_WIN_RATE_SQL = with_tables(f"""SELECT acc_type_cont_rank_txt, n_opps, n_won_in_qtr, created_amount, won_in_qtr,
+  CASE WHEN created_amount <> 0 THEN won_in_qtr / created_amount END AS wn_rate
+FROM (SELECT acc_type_cont_rank_txt, count(*) AS n_opps, count(*) FILTER (WHERE won) AS n_won_in_qtr,
+        CASE WHEN count(*) = count(opp_amount) THEN sum(opp_amount) END AS created_amount,
+        CASE WHEN count(*) FILTER (WHERE won AND opp_amount IS NULL) = 0 THEN coalesce(sum(opp_amount) FILTER (WHERE won), 0) END AS won_in_qtr
+      FROM (SELECT *, op_status = 'Closed Won' AND date_trunc('quarter', close_date) = date_trunc('quarter', opp_created_date) AS won
+            FROM {first_rows_sql('slicer', 'opp_id, acc_type_cont_rank_txt')}) GROUP BY ALL)""", outcomes=True)
+
+SCORECARD_BY_QUARTER_SQL = with_tables(
+    scorecard_sql("(SELECT *, 'Q' || quarter(campaign_date) AS campaign_qtr FROM qualified)", "campaign_yr, campaign_qtr, campaign_type"), outcomes=True)
+
+CAMPAIGN_SUB_TYPE_SCORECARD_SQL = with_tables(
+    scorecard_sql("(SELECT q.*, e.campaign_sub_type FROM qualified q JOIN crm_events e ON e.event_row = q.touch_row)",
+                  "campaign_yr, campaign_type, campaign_sub_type"), outcomes=True)

@@ -12,7 +12,7 @@ beyond the batch result they must equal.
 from __future__ import annotations
 
 
-def _utc_date(c: str) -> str:
+def utc_date_sql(c: str) -> str:
     return f"CAST(timezone('UTC', {c}) AS DATE)"
 
 
@@ -43,7 +43,7 @@ def _conv_bucket(d: str) -> str:
     )
 
 
-def _touch_bucket(d: str) -> str:
+def touch_bucket(d: str) -> str:
     return (
         f"CASE WHEN {d} <= 0 THEN '0 days' WHEN {d} <= 30 THEN '1-30 days' "
         f"WHEN {d} <= 90 THEN '31-90 days' WHEN {d} > 90 THEN '90+ days' END"
@@ -98,8 +98,8 @@ conv_first AS (
   QUALIFY row_number() OVER (PARTITION BY contact_id, opp_id ORDER BY event_row) = 1
 ),
 p0 AS (
-  SELECT contact_id, opp_id, opp_amount, {_utc_date('opp_created_date')} AS opp_created_date,
-         {_utc_date('event_date')} AS opp_conv_date, opportunity_source, account_type, keyplayer_role,
+  SELECT contact_id, opp_id, opp_amount, {utc_date_sql('opp_created_date')} AS opp_created_date,
+         {utc_date_sql('event_date')} AS opp_conv_date, opportunity_source, account_type, keyplayer_role,
          event_row AS conv_row
   FROM conv_first
 ),
@@ -129,8 +129,8 @@ opp_contacts AS (
 ),
 touches AS (
   SELECT campaign_id, lead_id, contact_id, lower(event_type) AS event_type,
-    {_utc_date('event_date')} AS campaign_date,
-    CAST(year({_utc_date('event_date')}) AS INTEGER) AS campaign_yr, campaign_type, account_type,
+    {utc_date_sql('event_date')} AS campaign_date,
+    CAST(year({utc_date_sql('event_date')}) AS INTEGER) AS campaign_yr, campaign_type, account_type,
     event_row AS touch_row
   FROM crm_events
   WHERE campaign_id IS NOT NULL AND event_date >= TIMESTAMPTZ '2018-01-01 00:00:00+00'
@@ -158,9 +158,9 @@ mix1 AS (
 ),
 campaign_mix AS (
   SELECT {LINKED_COLUMNS}, camp_to_opp_conv_days, camp_to_opp_cr_days, camp_to_opp_cr_conv_max_days,
-    {_touch_bucket('camp_to_opp_conv_days')} AS camp_to_opp_conv_cat,
-    {_touch_bucket('camp_to_opp_cr_days')} AS camp_to_opp_cr_cat,
-    {_touch_bucket('camp_to_opp_cr_conv_max_days')} AS camp_to_opp_cr_conv_max_cat,
+    {touch_bucket('camp_to_opp_conv_days')} AS camp_to_opp_conv_cat,
+    {touch_bucket('camp_to_opp_cr_days')} AS camp_to_opp_cr_cat,
+    {touch_bucket('camp_to_opp_cr_conv_max_days')} AS camp_to_opp_cr_conv_max_cat,
     touch_row
   FROM mix1
 ),
@@ -204,11 +204,12 @@ FIRST_ROW_ORDER = (
 )
 
 
-def _with(body: str, outcomes: bool = False) -> str:
+def with_tables(body: str, outcomes: bool = False) -> str:
+    """``body`` preceded by the tables of the attribution build, and those with outcomes if asked for."""
     return "WITH " + BASE_CTES + (OUTCOME_CTES if outcomes else "") + "\n" + body
 
 
-def _first_rows(source: str, keys: str = "opp_id") -> str:
+def first_rows_sql(source: str, keys: str = "opp_id") -> str:
     return f"(SELECT * FROM {source} QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY {FIRST_ROW_ORDER}) = 1)"
 
 
@@ -224,7 +225,7 @@ def _win_rate(source: str, by: str = "", count_opps: bool = False) -> str:
     return f"""SELECT {sel}{n_out}created_amount, won_in_qtr, {_ratio('won_in_qtr', 'created_amount')} AS wn_rate
 FROM (SELECT {sel}{n_in}{_strict_sum('opp_amount')} AS created_amount,
              {_strict_sum_where('opp_amount', WON_IN_QTR)} AS won_in_qtr
-      FROM {_first_rows(source)} f {group}) s"""
+      FROM {first_rows_sql(source)} f {group}) s"""
 
 
 def _created_won(source: str, by: str, keys: str = "opp_id", same_year_camp: bool = False) -> str:
@@ -232,10 +233,10 @@ def _created_won(source: str, by: str, keys: str = "opp_id", same_year_camp: boo
              if same_year_camp else "")
     return f"""SELECT {by}, {_strict_sum('opp_amount')} AS created_amount_total, {extra}
   {_strict_sum_where('opp_amount', WON_SAME_YEAR)} AS won_from_created_same_yr
-FROM {_first_rows(source, keys)} f GROUP BY {by}"""
+FROM {first_rows_sql(source, keys)} f GROUP BY {by}"""
 
 
-def _scorecard(source: str, by: str, count_campaigns: bool = True) -> str:
+def scorecard_sql(source: str, by: str, count_campaigns: bool = True) -> str:
     camp = f"{_distinct_with_null('campaign_id')} AS n_camp, " if count_campaigns else ""
     keys = [k.strip() for k in by.split(",")]
     join = " AND ".join(f"c.{k} IS NOT DISTINCT FROM a.{k}" for k in keys)
@@ -262,85 +263,85 @@ WHERE lower(event_type) = 'converted to opportunity' AND opp_created_date >= TIM
   AND contact_id IS NOT NULL AND opp_id IS NOT NULL""",
     "campaign_events": f"""SELECT {LOG_COLUMNS} FROM crm_events
 WHERE campaign_id IS NOT NULL AND event_date >= TIMESTAMPTZ '2018-01-01 00:00:00+00'""",
-    "opp_contacts": _with(f"SELECT {OPP_CONTACT_COLUMNS} FROM opp_contacts"),
-    "first_contacts": _with(f"SELECT {OPP_CONTACT_COLUMNS} FROM opp_contacts WHERE contact_rank = 1"),
-    "timely_conversions": _with(f"SELECT {OPP_CONTACT_COLUMNS} FROM opp_contacts WHERE opp_cr_to_conv_days <= 14"),
-    "primary_contacts": _with(
+    "opp_contacts": with_tables(f"SELECT {OPP_CONTACT_COLUMNS} FROM opp_contacts"),
+    "first_contacts": with_tables(f"SELECT {OPP_CONTACT_COLUMNS} FROM opp_contacts WHERE contact_rank = 1"),
+    "timely_conversions": with_tables(f"SELECT {OPP_CONTACT_COLUMNS} FROM opp_contacts WHERE opp_cr_to_conv_days <= 14"),
+    "primary_contacts": with_tables(
         f"SELECT {OPP_CONTACT_COLUMNS} FROM opp_contacts WHERE contact_rank = 1 AND opp_cr_to_conv_days <= 14"),
-    "touches": _with(f"SELECT {TOUCH_COLUMNS} FROM touches"),
-    "touches_of_type": _with(f"SELECT {TOUCH_COLUMNS} FROM touches WHERE event_type = 'campaign as contact'"),
-    "link_touches": _with(f"SELECT {LINKED_COLUMNS} FROM linked"),
-    "attribute_in_window": _with(f"""SELECT {LINKED_COLUMNS} FROM linked
+    "touches": with_tables(f"SELECT {TOUCH_COLUMNS} FROM touches"),
+    "touches_of_type": with_tables(f"SELECT {TOUCH_COLUMNS} FROM touches WHERE event_type = 'campaign as contact'"),
+    "link_touches": with_tables(f"SELECT {LINKED_COLUMNS} FROM linked"),
+    "attribute_in_window": with_tables(f"""SELECT {LINKED_COLUMNS} FROM linked
 WHERE opp_conv_date IS NULL OR datediff('day', campaign_date, opp_conv_date) BETWEEN 0 AND 90"""),
-    "contact_only_mix": _with(f"""SELECT {LINKED_COLUMNS} FROM linked
+    "contact_only_mix": with_tables(f"""SELECT {LINKED_COLUMNS} FROM linked
 WHERE event_type = 'campaign as contact'
   AND (opp_conv_date IS NULL OR datediff('day', campaign_date, opp_conv_date) BETWEEN 0 AND 90)
 UNION ALL
 SELECT {TOUCH_COLUMNS}, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, '(Missing)', NULL, NULL, NULL
 FROM touches WHERE event_type = 'campaign as lead'"""),
-    "campaign_mix": _with(f"SELECT {MIX_COLUMNS} FROM campaign_mix"),
-    "campaign_mix_incremental": _with(f"SELECT {MIX_COLUMNS} FROM campaign_mix"),
-    "opp_contacts_incremental": _with(f"SELECT {OPP_CONTACT_COLUMNS} FROM opp_contacts"),
-    "customer_prospect_pairs": _with(
+    "campaign_mix": with_tables(f"SELECT {MIX_COLUMNS} FROM campaign_mix"),
+    "campaign_mix_incremental": with_tables(f"SELECT {MIX_COLUMNS} FROM campaign_mix"),
+    "opp_contacts_incremental": with_tables(f"SELECT {OPP_CONTACT_COLUMNS} FROM opp_contacts"),
+    "customer_prospect_pairs": with_tables(
         f"SELECT {MIX_COLUMNS} FROM campaign_mix WHERE account_type IN ('Customer', 'Prospect')"),
-    "exclude_90plus_pairs": _with(f"""SELECT {MIX_COLUMNS} FROM campaign_mix
+    "exclude_90plus_pairs": with_tables(f"""SELECT {MIX_COLUMNS} FROM campaign_mix
 WHERE camp_to_opp_cr_conv_max_cat IS NULL OR camp_to_opp_cr_conv_max_cat <> '90+ days'"""),
-    "unexpired_pairs": _with(
+    "unexpired_pairs": with_tables(
         f"SELECT {MIX_COLUMNS} FROM campaign_mix WHERE opp_id IS NULL OR camp_to_opp_cr_conv_max_days <= 90"),
-    "late_conversion_pairs": _with(
+    "late_conversion_pairs": with_tables(
         f"SELECT {MIX_COLUMNS} FROM campaign_mix WHERE opp_id IS NULL OR opp_cr_to_conv_days > 14"),
-    "attributed": _with(f"SELECT {ATTRIBUTED_COLUMNS} FROM attributed"),
-    "attributed_opp_ids": _with("SELECT DISTINCT opp_id FROM attributed"),
-    "outcome_lookup": _with("""SELECT id, customer_segment_c, close_date, stage_name, sub_bucket, alliance_resell,
+    "attributed": with_tables(f"SELECT {ATTRIBUTED_COLUMNS} FROM attributed"),
+    "attributed_opp_ids": with_tables("SELECT DISTINCT opp_id FROM attributed"),
+    "outcome_lookup": with_tables("""SELECT id, customer_segment_c, close_date, stage_name, sub_bucket, alliance_resell,
   active_alliance_partner FROM opp_info WHERE id IN (SELECT opp_id FROM attributed)"""),
-    "slicer_export": _with(f"SELECT {ATTRIBUTED_COLUMNS}, {OUTCOME_COLUMNS} FROM slicer", outcomes=True),
-    "campaign_mix_outcomes": _with(f"SELECT {MIX_COLUMNS}, {OUTCOME_COLUMNS} FROM mix_outcomes", outcomes=True),
-    "qualified": _with(f"SELECT {MIX_COLUMNS}, {OUTCOME_COLUMNS} FROM qualified", outcomes=True),
-    "win_rate": _with(_win_rate("slicer"), outcomes=True),
-    "win_rate_by_year": _with(_win_rate("slicer", "create_date_yr"), outcomes=True),
-    "win_rate_by_quarter": _with(_win_rate("slicer", "create_date_yr, create_date_qtr"), outcomes=True),
-    "segment_win_rate_by_year": _with(
+    "slicer_export": with_tables(f"SELECT {ATTRIBUTED_COLUMNS}, {OUTCOME_COLUMNS} FROM slicer", outcomes=True),
+    "campaign_mix_outcomes": with_tables(f"SELECT {MIX_COLUMNS}, {OUTCOME_COLUMNS} FROM mix_outcomes", outcomes=True),
+    "qualified": with_tables(f"SELECT {MIX_COLUMNS}, {OUTCOME_COLUMNS} FROM qualified", outcomes=True),
+    "win_rate": with_tables(_win_rate("slicer"), outcomes=True),
+    "win_rate_by_year": with_tables(_win_rate("slicer", "create_date_yr"), outcomes=True),
+    "win_rate_by_quarter": with_tables(_win_rate("slicer", "create_date_yr, create_date_qtr"), outcomes=True),
+    "segment_win_rate_by_year": with_tables(
         _win_rate("(SELECT * FROM slicer WHERE customer_segment_c = 'SMB')", "create_date_yr"), outcomes=True),
-    "win_rate_by_partner": _with(_win_rate("slicer", "active_alliance_partner", count_opps=True), outcomes=True),
-    "win_rate_by_alliance": _with(_win_rate("slicer", "alliance", count_opps=True), outcomes=True),
-    "qualified_win_rate": _with(_win_rate("""(SELECT * FROM slicer WHERE account_type IN ('Customer', 'Prospect')
+    "win_rate_by_partner": with_tables(_win_rate("slicer", "active_alliance_partner", count_opps=True), outcomes=True),
+    "win_rate_by_alliance": with_tables(_win_rate("slicer", "alliance", count_opps=True), outcomes=True),
+    "qualified_win_rate": with_tables(_win_rate("""(SELECT * FROM slicer WHERE account_type IN ('Customer', 'Prospect')
   AND (camp_to_opp_cr_conv_max_cat IS NULL OR camp_to_opp_cr_conv_max_cat <> '90+ days')
   AND opp_cr_to_conv_days <= 14)"""), outcomes=True),
-    "late_win_rate": _with(_win_rate("""(SELECT * FROM slicer WHERE account_type IN ('Customer', 'Prospect')
+    "late_win_rate": with_tables(_win_rate("""(SELECT * FROM slicer WHERE account_type IN ('Customer', 'Prospect')
   AND camp_to_opp_cr_conv_max_days <= 90 AND opp_cr_to_conv_days > 14)""", "create_date_yr"), outcomes=True),
-    "created_won_by_year": _with(_created_won("qualified", "create_date_yr"), outcomes=True),
-    "created_won_by_campaign_year": _with(
+    "created_won_by_year": with_tables(_created_won("qualified", "create_date_yr"), outcomes=True),
+    "created_won_by_campaign_year": with_tables(
         _created_won("qualified", "campaign_yr, create_date_yr", "opp_id, campaign_yr"), outcomes=True),
-    "first_contact_created_won_by_campaign_year": _with(_created_won(
+    "first_contact_created_won_by_campaign_year": with_tables(_created_won(
         "(SELECT * FROM qualified WHERE contact_rank = 1)", "campaign_yr, create_date_yr", "opp_id, campaign_yr"),
         outcomes=True),
-    "same_year_campaign_amounts": _with(_created_won("qualified", "create_date_yr", same_year_camp=True), outcomes=True),
-    "campaign_scorecard_all_years": _with(_scorecard("qualified", "campaign_yr, campaign_type"), outcomes=True),
-    "campaign_scorecard": _with(
-        _scorecard("(SELECT * FROM qualified WHERE campaign_yr IN (2018, 2019))", "campaign_yr, campaign_type"),
+    "same_year_campaign_amounts": with_tables(_created_won("qualified", "create_date_yr", same_year_camp=True), outcomes=True),
+    "campaign_scorecard_all_years": with_tables(scorecard_sql("qualified", "campaign_yr, campaign_type"), outcomes=True),
+    "campaign_scorecard": with_tables(
+        scorecard_sql("(SELECT * FROM qualified WHERE campaign_yr IN (2018, 2019))", "campaign_yr, campaign_type"),
         outcomes=True),
-    "campaign_id_scorecard": _with(f"""SELECT s.campaign_yr, s.campaign_id, t.campaign_type, s.n_leads, s.n_contacts,
+    "campaign_id_scorecard": with_tables(f"""SELECT s.campaign_yr, s.campaign_id, t.campaign_type, s.n_leads, s.n_contacts,
   s.n_opps_open, s.amount_open, s.ops_per_memb, s.amount_per_cont_k
-FROM ({_scorecard('qualified', 'campaign_yr, campaign_id', count_campaigns=False)}) s
+FROM ({scorecard_sql('qualified', 'campaign_yr, campaign_id', count_campaigns=False)}) s
 JOIN (SELECT campaign_yr, campaign_id, min(campaign_type) AS campaign_type FROM qualified GROUP BY ALL) t
   ON s.campaign_yr IS NOT DISTINCT FROM t.campaign_yr AND s.campaign_id = t.campaign_id""", outcomes=True),
-    "touch_lag_mix": _with("""SELECT campaign_type, camp_to_opp_cr_conv_max_cat, count(*) AS n_rows,
+    "touch_lag_mix": with_tables("""SELECT campaign_type, camp_to_opp_cr_conv_max_cat, count(*) AS n_rows,
   count(DISTINCT opp_id) AS n_opps,
   count(DISTINCT (campaign_id, contact_id, lead_id, event_type)) AS n_touches
 FROM campaign_mix GROUP BY ALL"""),
-    "normalized_events": f"""SELECT event_row, lead_id, {_utc_date('lead_created_date')} AS lead_created_date, campaign_id,
+    "normalized_events": f"""SELECT event_row, lead_id, {utc_date_sql('lead_created_date')} AS lead_created_date, campaign_id,
   campaign_type, campaign_sub_type, opp_id, opp_amount, account_type, alliance_resell,
-  {_utc_date('opp_created_date')} AS opp_created_date, keyplayer_role, dw_open_date_before_ql, dw_close_date_before_ql,
+  {utc_date_sql('opp_created_date')} AS opp_created_date, keyplayer_role, dw_open_date_before_ql, dw_close_date_before_ql,
   dw_open_date_after_ql, dw_close_date_after_ql, dw_open_date_before_qc, dw_close_date_before_qc,
   dw_open_date_after_qc, dw_close_date_after_qc, contact_id, lower(event_type) AS event_type,
-  {_utc_date('event_date')} AS event_date, {_utc_date('conv_to_contact_date')} AS conv_to_contact_date,
+  {utc_date_sql('event_date')} AS event_date, {utc_date_sql('conv_to_contact_date')} AS conv_to_contact_date,
   opportunity_source, loaded_at,
-  coalesce(CAST(year({_utc_date('lead_created_date')}) AS VARCHAR), 'NA') || 'Q' ||
-    coalesce(CAST(quarter({_utc_date('lead_created_date')}) AS VARCHAR), 'NA') AS create_yr_qtr,
-  coalesce(CAST(year({_utc_date('event_date')}) AS VARCHAR), 'NA') || 'Q' ||
-    coalesce(CAST(quarter({_utc_date('event_date')}) AS VARCHAR), 'NA') AS event_yr_qtr,
-  CAST(year({_utc_date('lead_created_date')}) AS INTEGER) AS created_yr,
-  CAST(year({_utc_date('event_date')}) AS INTEGER) AS event_yr
+  coalesce(CAST(year({utc_date_sql('lead_created_date')}) AS VARCHAR), 'NA') || 'Q' ||
+    coalesce(CAST(quarter({utc_date_sql('lead_created_date')}) AS VARCHAR), 'NA') AS create_yr_qtr,
+  coalesce(CAST(year({utc_date_sql('event_date')}) AS VARCHAR), 'NA') || 'Q' ||
+    coalesce(CAST(quarter({utc_date_sql('event_date')}) AS VARCHAR), 'NA') AS event_yr_qtr,
+  CAST(year({utc_date_sql('lead_created_date')}) AS INTEGER) AS created_yr,
+  CAST(year({utc_date_sql('event_date')}) AS INTEGER) AS event_yr
 FROM crm_events""",
     "event_type_counts": "SELECT event_type, count(*) AS n FROM crm_events GROUP BY ALL",
     "campaign_type_counts": "SELECT campaign_type, count(*) AS n FROM crm_events GROUP BY ALL",
@@ -358,7 +359,7 @@ FROM crm_events GROUP BY ALL""",
   UNION ALL SELECT event_row, 'negative_amount' FROM crm_events WHERE opp_amount < 0)""",
     "duplicate_conversions": f"""SELECT contact_id, opp_id, count(*) AS n_rows, {_distinct_with_null('d')} AS n_dates,
   min(event_row) AS kept_event_row, max(CASE WHEN rn = 1 THEN d END) AS kept_conv_date, min(d) AS earliest_conv_date
-FROM (SELECT contact_id, opp_id, event_row, {_utc_date('event_date')} AS d,
+FROM (SELECT contact_id, opp_id, event_row, {utc_date_sql('event_date')} AS d,
         row_number() OVER (PARTITION BY contact_id, opp_id ORDER BY event_row) AS rn
       FROM crm_events
       WHERE lower(event_type) = 'converted to opportunity' AND contact_id IS NOT NULL AND opp_id IS NOT NULL)
@@ -372,28 +373,28 @@ GROUP BY opp_id HAVING count(DISTINCT opp_amount) >= 2""",
     AS n_distinct_rows,
   {_distinct_with_null('stage_name')} AS n_stages
 FROM opp_info GROUP BY id HAVING count(*) >= 2""",
-    "unmatched_outcomes": _with("""SELECT opp_id, count(*) AS n_pairs FROM attributed
+    "unmatched_outcomes": with_tables("""SELECT opp_id, count(*) AS n_pairs FROM attributed
 WHERE opp_id NOT IN (SELECT id FROM opp_info) GROUP BY opp_id"""),
     "account_type_drift": f"""SELECT contact_id, count(*) AS n_rows, {_distinct_with_null('account_type')} AS n_types,
   max(CASE WHEN rn = 1 THEN account_type END) AS first_type
 FROM (SELECT contact_id, account_type, row_number() OVER (PARTITION BY contact_id ORDER BY event_row) AS rn
       FROM crm_events WHERE contact_id IS NOT NULL)
 GROUP BY contact_id HAVING {_distinct_with_null('account_type')} >= 2""",
-    "late_arrivals": f"""SELECT strftime({_utc_date('loaded_at')}, '%Y-%m') AS load_month, count(*) AS n_rows,
+    "late_arrivals": f"""SELECT strftime({utc_date_sql('loaded_at')}, '%Y-%m') AS load_month, count(*) AS n_rows,
   count(*) - count(event_date) AS n_no_date,
   count(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(event_date) > 30 * 86400000000) AS n_late,
   CAST(max(floor((epoch_us(loaded_at) - epoch_us(event_date)) / 86400000000.0)) AS BIGINT) AS max_delay_days
 FROM crm_events GROUP BY ALL""",
-    "outcome_value_counts": _with("""SELECT column_name, value, count(*) AS n FROM (
+    "outcome_value_counts": with_tables("""SELECT column_name, value, count(*) AS n FROM (
   SELECT 'customer_segment_c' AS column_name, customer_segment_c AS value FROM opp_info
     WHERE id IN (SELECT opp_id FROM attributed)
   UNION ALL
   SELECT 'alliance_resell', alliance_resell FROM opp_info WHERE id IN (SELECT opp_id FROM attributed))
 GROUP BY ALL"""),
-    "partner_ranking": _with("""SELECT active_alliance_partner, count(*) AS n FROM opp_info
+    "partner_ranking": with_tables("""SELECT active_alliance_partner, count(*) AS n FROM opp_info
 WHERE id IN (SELECT opp_id FROM attributed) GROUP BY ALL"""),
-    "slicer_stage_counts": _with("SELECT stage_name, count(*) AS n FROM slicer GROUP BY ALL", outcomes=True),
-    "stage_row_counts": _with("""SELECT 'event_log' AS stage, (SELECT count(*) FROM crm_events) AS n_rows
+    "slicer_stage_counts": with_tables("SELECT stage_name, count(*) AS n FROM slicer GROUP BY ALL", outcomes=True),
+    "stage_row_counts": with_tables("""SELECT 'event_log' AS stage, (SELECT count(*) FROM crm_events) AS n_rows
 UNION ALL SELECT 'opp_contacts', (SELECT count(*) FROM opp_contacts)
 UNION ALL SELECT 'touches', (SELECT count(*) FROM touches)
 UNION ALL SELECT 'contact_only_mix', (SELECT count(*) FROM linked WHERE event_type = 'campaign as contact'
@@ -403,24 +404,24 @@ UNION ALL SELECT 'attribute_in_window', (SELECT count(*) FROM linked
   WHERE opp_conv_date IS NULL OR datediff('day', campaign_date, opp_conv_date) BETWEEN 0 AND 90)
 UNION ALL SELECT 'link_touches', (SELECT count(*) FROM linked)
 UNION ALL SELECT 'campaign_mix', (SELECT count(*) FROM campaign_mix)"""),
-    "rank_counts": _with("SELECT account_type, contact_rank, count(*) AS n FROM opp_contacts GROUP BY ALL"),
-    "timely_rank_counts": _with(
+    "rank_counts": with_tables("SELECT account_type, contact_rank, count(*) AS n FROM opp_contacts GROUP BY ALL"),
+    "timely_rank_counts": with_tables(
         "SELECT contact_rank, count(*) AS n FROM opp_contacts WHERE opp_cr_to_conv_days <= 14 GROUP BY ALL"),
-    "max_rank_distribution": _with("""SELECT max_rank, count(*) AS n, count(*) / sum(count(*)) OVER () AS pct
+    "max_rank_distribution": with_tables("""SELECT max_rank, count(*) AS n, count(*) / sum(count(*)) OVER () AS pct
 FROM (SELECT opp_id, max(contact_rank) AS max_rank FROM opp_contacts GROUP BY opp_id) GROUP BY max_rank"""),
-    "contacts_per_opp": _with("""SELECT n_contacts, count(*) AS n, count(*) / sum(count(*)) OVER () AS pct
+    "contacts_per_opp": with_tables("""SELECT n_contacts, count(*) AS n, count(*) / sum(count(*)) OVER () AS pct
 FROM (SELECT opp_id, count(DISTINCT contact_id) AS n_contacts FROM opp_contacts
       WHERE contact_rank = 1 AND opp_cr_to_conv_days <= 14 GROUP BY opp_id) GROUP BY n_contacts"""),
-    "lag_by_rank": _with("""SELECT contact_rank, count(*) AS n, count(opp_cr_to_conv_days) AS n_known,
+    "lag_by_rank": with_tables("""SELECT contact_rank, count(*) AS n, count(opp_cr_to_conv_days) AS n_known,
   CASE WHEN count(*) = count(opp_cr_to_conv_days) THEN avg(opp_cr_to_conv_days) END AS mean_lag,
   CASE WHEN count(*) = count(opp_cr_to_conv_days) THEN quantile_cont(opp_cr_to_conv_days, 0.5) END AS median_lag,
   avg(opp_cr_to_conv_days) AS mean_lag_known,
   quantile_cont(opp_cr_to_conv_days, 0.5) AS median_lag_known
 FROM opp_contacts GROUP BY contact_rank"""),
-    "late_lag_stats": _with("""SELECT count(*) AS n, min(opp_cr_to_conv_days) AS min_lag, max(opp_cr_to_conv_days) AS max_lag,
+    "late_lag_stats": with_tables("""SELECT count(*) AS n, min(opp_cr_to_conv_days) AS min_lag, max(opp_cr_to_conv_days) AS max_lag,
   avg(opp_cr_to_conv_days) AS mean_lag, quantile_cont(opp_cr_to_conv_days, 0.5) AS median_lag
 FROM opp_contacts WHERE contact_rank = 1 AND opp_cr_to_conv_days >= 14"""),
-    "lag_box_stats": _with("""SELECT q.contact_rank, q.n, q.q1, q.median, q.q3, q.q3 - q.q1 AS iqr,
+    "lag_box_stats": with_tables("""SELECT q.contact_rank, q.n, q.q1, q.median, q.q3, q.q3 - q.q1 AS iqr,
   min(o.opp_cr_to_conv_days) FILTER (WHERE o.opp_cr_to_conv_days >= q.q1 - 1.5 * (q.q3 - q.q1)) AS lower_whisker,
   max(o.opp_cr_to_conv_days) FILTER (WHERE o.opp_cr_to_conv_days <= q.q3 + 1.5 * (q.q3 - q.q1)) AS upper_whisker,
   count(*) FILTER (WHERE o.opp_cr_to_conv_days < q.q1 - 1.5 * (q.q3 - q.q1)
@@ -430,16 +431,16 @@ FROM (SELECT contact_rank, count(*) AS n, quantile_cont(opp_cr_to_conv_days, 0.2
       FROM opp_contacts WHERE opp_cr_to_conv_days IS NOT NULL GROUP BY contact_rank) q
 JOIN opp_contacts o ON o.contact_rank = q.contact_rank AND o.opp_cr_to_conv_days IS NOT NULL
 GROUP BY q.contact_rank, q.n, q.q1, q.median, q.q3"""),
-    "opp_totals": _with(f"""SELECT 'all' AS scope, * FROM {_opp_total('opp_contacts')}
+    "opp_totals": with_tables(f"""SELECT 'all' AS scope, * FROM {_opp_total('opp_contacts')}
 UNION ALL SELECT 'rank_1', * FROM {_opp_total('(SELECT * FROM opp_contacts WHERE contact_rank = 1)')}
 UNION ALL SELECT 'primary', * FROM {_opp_total(
         '(SELECT * FROM opp_contacts WHERE contact_rank = 1 AND opp_cr_to_conv_days <= 14)')}"""),
-    "timely_customer_prospect_totals": _with(f"""SELECT * FROM {_opp_total(
+    "timely_customer_prospect_totals": with_tables(f"""SELECT * FROM {_opp_total(
         "(SELECT * FROM opp_contacts WHERE opp_cr_to_conv_days <= 14 AND account_type IN ('Customer', 'Prospect'))")}"""),
-    "conversion_lag_buckets": _with("""SELECT account_type, opp_cr_to_conv_cat, count(*) AS n,
+    "conversion_lag_buckets": with_tables("""SELECT account_type, opp_cr_to_conv_cat, count(*) AS n,
   count(DISTINCT opp_id) AS n_opps, count(*) / (SELECT count(*) FROM opp_contacts) AS pct
 FROM opp_contacts GROUP BY ALL"""),
-    "entity_counts": _with(f"""SELECT stage, {_distinct_with_null('opp_id')} AS n_opps,
+    "entity_counts": with_tables(f"""SELECT stage, {_distinct_with_null('opp_id')} AS n_opps,
   {_distinct_with_null('campaign_id')} AS n_campaigns, {_distinct_with_null('contact_id')} AS n_contacts,
   {_distinct_with_null('lead_id')} AS n_leads
 FROM (
@@ -455,10 +456,10 @@ FROM (
   UNION ALL SELECT 'customer_prospect_pairs', opp_id, campaign_id, contact_id, lead_id FROM campaign_mix
     WHERE account_type IN ('Customer', 'Prospect'))
 GROUP BY stage"""),
-    "touch_counts_stream": f"""SELECT campaign_id, {_utc_date('event_date')} AS event_day, count(*) AS n_rows,
+    "touch_counts_stream": f"""SELECT campaign_id, {utc_date_sql('event_date')} AS event_day, count(*) AS n_rows,
   count(DISTINCT contact_id) AS n_contacts, count(DISTINCT lead_id) AS n_leads
 FROM crm_events WHERE campaign_id IS NOT NULL AND event_date IS NOT NULL GROUP BY ALL""",
-    "attribution_refresh": _with("""SELECT 'campaign_mix' AS output, (SELECT count(*) FROM campaign_mix) AS n_rows
+    "attribution_refresh": with_tables("""SELECT 'campaign_mix' AS output, (SELECT count(*) FROM campaign_mix) AS n_rows
 UNION ALL SELECT 'slicer_export', (SELECT count(*) FROM slicer)
 UNION ALL SELECT 'campaign_scorecard', (SELECT count(*) FROM
   (SELECT DISTINCT campaign_yr, campaign_type FROM qualified WHERE campaign_yr IN (2018, 2019)))""", outcomes=True),

@@ -41,10 +41,10 @@ def test_repeated_outcomes_do_not_add_touches(spark, data_root):
     folder = f"{data_root}/sf0.01"
     touches = {r.opp_id: r["count"] for r in jobs.campaign_mix(spark, folder).groupBy("opp_id").count().collect()}
     info = jobs.read_opp_info(spark, folder)
-    scored = propensity.win_propensity(jobs.campaign_mix(spark, folder), info.union(info)).collect()
+    scored = propensity.win_propensity(jobs.stored_campaign_mix(spark, folder), info.union(info)).collect()
     assert scored and all(r.n_touches == touches[r.opp_id] for r in scored)
 
 
 def test_no_closed_opportunity_gives_no_rows(spark, data_root):
     folder = f"{data_root}/sf0.001"
-    assert propensity.win_propensity(jobs.campaign_mix(spark, folder).limit(0), jobs.read_opp_info(spark, folder)).collect() == []
+    assert propensity.win_propensity(jobs.stored_campaign_mix(spark, folder).limit(0), jobs.read_opp_info(spark, folder)).collect() == []
