@@ -23,6 +23,7 @@ def plain_trie(turns, further=()):
     for c, path in paths.items():
         for d in range(len(path) + 1):
             members.setdefault(path[:d], []).append(c)
+    inner = {node[:-1] for node in members if node}
     out = []
     for node, convs in members.items():
         below = [n for n in members if n[: len(node)] == node]
@@ -30,7 +31,7 @@ def plain_trie(turns, further=()):
         out.append((
             min(convs), len(node), min(members[node[:-1]]) if node else None, len(convs),
             sum(len(n) == len(node) + 1 for n in below),
-            sum(not any(len(m) == len(n) + 1 and m[:-1] == n for m in members) for n in below),
+            sum(n not in inner for n in below),
             sum((len(members[n]) - 1) * len(n[-1][1].split()) for n in below if n),
             hashlib.sha256(ends.encode()).hexdigest(),
         ))
