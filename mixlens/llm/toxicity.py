@@ -1,7 +1,7 @@
 """Toxicity classifier: a factorization machine over hashed terms.
 
 Terms are words and the beginnings of longer words, hashed into slots.  Terms
-that say something about the label, on their own, are found by counting all
+that say something about the label, on their own, are found by counting the
 labelled texts.  The machine gives each of them a weight and a short vector; the
 products of the vectors stand for pairs of terms, so an insult can count for
 more next to the mention of a group, which weights alone cannot express.
@@ -126,18 +126,19 @@ def fit(terms: list[np.ndarray], labels: np.ndarray, size: int) -> np.ndarray:
     return np.column_stack([weights, factors])
 
 
-def learn_toxicity(labelled: DataFrame, training_texts: int = TRAINING_TEXTS) -> Model:
-    """Learn from ``labelled`` (``doc_id``, ``text``, ``label`` 0 or 1).
+def learn_toxicity(docs: DataFrame, labels: DataFrame, training_texts: int = TRAINING_TEXTS) -> Model:
+    """Learn from texts of ``docs`` (``doc_id``, ``text``) and their ``labels`` (``doc_id``, ``label`` 0 or 1).
 
-    Terms are counted over all rows.  The machine is fitted in one task on about
-    ``training_texts`` rows at most, chosen by a hash of id and text and reduced
-    to the kept terms.  Rows without a label are left out; without any row
-    every text scores 0.
+    About ``training_texts`` labels at most are used, chosen by a hash of the id.
+    So few can be sent to every task, and no text is shuffled.  The machine is
+    fitted in one task, on texts reduced to the kept terms.  Null ids and labels
+    are left out; without any label every text scores 0.
     """
-    labelled = labelled.select("doc_id", "text", F.col("label").cast("int").alias("label")).filter("label is not null")
+    labels = labels.select("doc_id", F.col("label").cast("int").alias("label")).dropna()
+    share = min(1.0, training_texts / max(1, labels.count()))
+    chosen = labels.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     slots = telling_terms(labelled)
-    share = min(1.0, training_texts / max(1, labelled.count()))
-    chosen = labelled.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) < int(share * (1 << 30)))
     size = len(slots)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -145,7 +146,7 @@ def learn_toxicity(labelled: DataFrame, training_texts: int = TRAINING_TEXTS) ->
         if len(rows):
             yield pd.DataFrame({"row": range(size + 1), "values": list(fit(list(rows["terms"]), rows["label"].to_numpy(float), size))})
 
-    texts = chosen.select("text", "label").mapInArrow(_kept_terms(slots), "terms array<int>, label int")
+    texts = labelled.select("text", "label").mapInArrow(_kept_terms(slots), "terms array<int>, label int")
     learned = texts.repartition(1).mapInPandas(run, "row int, values array<double>").toPandas().sort_values("row")
     if not len(learned):
         return Model(slots[:0], np.zeros(0), np.zeros((0, FACTORS)), -np.inf)
@@ -192,7 +193,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
-    model = learn_toxicity(docs.filter(~held_out).join(labels.filter(~held_out), "doc_id"))
+    model = learn_toxicity(docs, labels.filter(~held_out))
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )

@@ -30,7 +30,7 @@ def _made_up_texts(count, seed):
 def test_learns_pairs_that_weights_alone_cannot(spark):
     train = spark.createDataFrame(list(_made_up_texts(3000, 1)), "doc_id long, text string, label int")
     test = list(_made_up_texts(500, 2))
-    model = toxicity.learn_toxicity(train)
+    model = toxicity.learn_toxicity(train, train)
     scored = {r.doc_id: r.score for r in toxicity.score_toxicity(spark.createDataFrame(test, train.schema), model).collect()}
     assert np.mean([(scored[i] >= 0.5) == bool(label) for i, _, label in test]) > 0.98
 
@@ -61,6 +61,6 @@ def test_held_out_documents(spark, data_root):
 def test_tables_without_labels_or_rows(spark):
     schema = "doc_id long, text string, label int, score string"
     odd = spark.createDataFrame([(None, None, None, "x"), (1, "", None, None), (1, "", None, None)], schema)
-    model = toxicity.learn_toxicity(odd)
+    model = toxicity.learn_toxicity(odd, odd)
     assert [r.score for r in toxicity.score_toxicity(odd, model).collect()] == [0.0] * 3
-    assert toxicity.score_toxicity(odd.limit(0), toxicity.learn_toxicity(odd.limit(0))).collect() == []
+    assert toxicity.score_toxicity(odd.limit(0), toxicity.learn_toxicity(odd.limit(0), odd.limit(0))).collect() == []
