@@ -38,6 +38,8 @@ SKETCH_WORDS = 4
 # Sets of a block that all others are compared with in one turn, and the number of turns.
 HUBS = 8
 TURNS = 2
+# Block keys that a set brings to the full comparison, to count each pair once.
+LOWEST_KEYS = 32
 # Block keys are dealt out in this many passes, so that only a part of them is on disk at a time.
 PASSES = 4
 
@@ -211,21 +213,29 @@ def _linked(pairs: DataFrame, sets: DataFrame, whole: DataFrame, percent: int) -
 
 
 def _still_apart(members: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """``members`` (``key``, ``set_id``) of blocks that hold several groups, with the group as ``label``."""
+    """``members`` (``key``, ``set_id``) of blocks that hold several groups, with the group as ``label``.
+
+    Sets that resemble each other share many blocks.  Of blocks with the same
+    members one is enough to compare them, so the others are left out.
+    """
     if groups is None:
         members = members.withColumn("label", F.col("set_id"))
     else:
         members = members.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").select(
             "key", "set_id", F.coalesce("component", "set_id").alias("label")
         )
-    mixed = members.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most")).filter("least != most")
-    return members.join(mixed.select("key"), "key")
+    held = [F.bit_xor(F.xxhash64("set_id", F.lit(i))).alias(f"held_{i}") for i in range(2)]
+    mixed = members.groupBy("key").agg(F.min("label").alias("least"), F.max("label").alias("most"), F.count("*").alias("size"), *held)
+    chosen = mixed.filter("least != most").groupBy("size", "held_0", "held_1").agg(F.min("key").alias("key"))
+    return members.join(chosen.select("key"), "key")
 
 
 def _shared_blocks(filled: DataFrame, sets: DataFrame, part: int) -> DataFrame:
     """Members of the blocks that several sets have in common, for one part of all block keys."""
     keys = F.filter("keys", lambda key: F.pmod(key, F.lit(PASSES)) == part)
     chosen = filled.select("set_id", "doc_id", keys.alias("keys")).join(sets.select("set_id", "doc_id"), ["set_id", "doc_id"])
+    # Repeated rows go, so that each set is once in a block.
+    chosen = chosen.dropDuplicates(["set_id", "doc_id"])
     return stored(_still_apart(chosen.select("set_id", F.explode("keys").alias("key")), None), "parity-blocks")
 
 
@@ -245,13 +255,21 @@ def _hub_pairs(members: DataFrame, turn: int) -> DataFrame:
 
 
 def _all_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a block's members that are in different groups and whose sketches leave room for a link."""
+    """Pairs of a block's members that are in different groups and whose sketches leave room for a link.
+
+    Sets that resemble each other meet in many blocks.  Each brings its lowest
+    block keys along, and a pair is dropped where these show that it also meets
+    in a block with a lower key.
+    """
+    lowest = members.groupBy("set_id").agg(F.slice(F.array_sort(F.collect_list("key")), 1, LOWEST_KEYS).alias("lowest"))
+    known = members.join(lowest, "set_id")
     ends = [
-        members.withColumnsRenamed({"set_id": x, "label": f"label_{x}"}).join(_side(sets, x), x).withColumnRenamed("key", f"key_{x}")
+        known.withColumnsRenamed({"set_id": x, "label": f"label_{x}", "key": f"key_{x}", "lowest": f"lowest_{x}"}).join(_side(sets, x), x)
         for x in "ab"
     ]
     apart = (F.col("a") < F.col("b")) & (F.col("label_a") != F.col("label_b"))
-    return ends[0].join(ends[1], (F.col("key_a") == F.col("key_b")) & apart & _may_link(percent)).select("a", "b")
+    met_before = F.coalesce(F.array_min(F.array_intersect("lowest_a", "lowest_b")) < F.col("key_a"), F.lit(False))
+    return ends[0].join(ends[1], (F.col("key_a") == F.col("key_b")) & apart & _may_link(percent) & ~met_before).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -300,10 +318,13 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     those of a row with one.
     """
     groups = stored(near_duplicates(docs, width, percent), "near-copies").filter("n_shingles > 0 and component_id is not null")
-    place = F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")
-    first = groups.groupBy("component_id").agg(F.min(place).alias("first"))
     mark = lambda key: F.xxhash64(F.col("doc_id").cast("bigint"), key).alias("mark")
-    others = groups.join(first, "component_id").filter(place != F.col("first")).select(mark("text_key")).distinct()
+    # A group is named after its smallest id, so all rows but those of that id go.
+    named = F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False))
+    heads = groups.filter(named)
+    first = heads.groupBy("doc_id").agg(F.min("text_key").alias("first"))
+    repeated = heads.join(first, "doc_id").filter("text_key != first")
+    others = groups.filter(~named).select(mark("text_key")).union(repeated.select(mark("text_key"))).distinct()
     rows = docs.select(F.struct("*").alias("row"), mark(F.xxhash64("text")))
     # Both steps need the texts dealt by the same column, so they move once.
     return rows.join(others, "mark", "left_anti").dropDuplicates(["mark"]).select("row.*")
