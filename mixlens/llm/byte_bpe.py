@@ -27,7 +27,7 @@ from mixlens.sources.crm import read_table
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # The pattern that splits text into pre-tokens for these rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CHUNK = 1 << 16
+CHUNK = 1 << 12
 OVERLAP = 1 << 8
 # Characters that a pre-token's start may depend on behind it.
 LOOK_AHEAD = 4

@@ -207,7 +207,7 @@ def learn_spans(spark: SparkSession) -> tuple[GBTClassificationModel, dict[str,
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with the array column ``_spans`` in place order: ``start``, ``rank`` (place in ``KINDS``) and ``end``.
+    """``docs`` with the array column ``_spans`` (a column of that name is replaced) in place order: ``start``, ``rank`` (place in ``KINDS``) and ``end``.
 
     ``docs`` needs ``text``.  Offsets are characters, the end exclusive.  Null
     texts have no spans; repeated rows get equal ones.
@@ -218,7 +218,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     only = lambda test, found: F.when(test, found).otherwise(none)
     digit = text.rlike("[0-9]")
     span = lambda rank: lambda m: F.struct(m["start"].alias("start"), F.lit(rank).alias("rank"), m["end"].alias("end"))
-    rows = docs.withColumns(
+    rows = docs.select(F.struct(*[c for c in docs.columns if c != "_spans"]).alias("_kept"), text.alias("text")).withColumns(
         {
             "_email": only(text.contains("@"), matches(text, EMAIL)),
             "_ip": only(digit, F.filter(matches(text, IP), lambda m: m["text"].rlike(IP_PARTS))),
@@ -240,7 +240,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 
     rows = rows.withColumn("_more", F.concat("_base", chosen("_token", "secret", none)))
     rows = rows.withColumn("_spans", F.sort_array(F.concat("_more", chosen("_number", "account", F.col("_more")))))
-    return rows.drop("_email", "_ip", "_number", "_phone", "_token", "_card", "_base", "_more")
+    return rows.select("_kept.*", "_spans")
 
 
 def _listed(spans: Column) -> Column:

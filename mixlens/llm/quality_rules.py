@@ -49,16 +49,26 @@ MAX_WORD_DISTANCE_SHORT = 0.35
 SPACES = r"[ \t-\r]+"
 
 
+# Columns that the rules add to a table.
+RESULTS = [
+    "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "classes", "common",
+    "class_distance", "word_distance", "common_share", "base_failed", "kept",
+]
+
+
 def text_counts(docs: DataFrame) -> DataFrame:
     """``docs`` without ``text``, with the counts that the rules read; a null text has no words.
 
+    Columns that are named like a result of the rules are replaced.
+
     Adds ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words`` and the histograms ``classes`` and ``common``.
     """
     lines = F.filter(F.split("_text", "\n"), lambda x: x.rlike(r"[^ \t-\r]"))
     after = lambda h, i, k: F.get(h, i + k)
     of_letters = F.length("_joined") - F.length("_rest")
-    step = docs.withColumn("_text", F.coalesce("text", F.lit("")))
+    kept = [c for c in docs.columns if c != "text" and c not in RESULTS]
+    step = docs.select(F.struct(*kept).alias("_kept"), F.coalesce("text", F.lit("")).alias("_text"))
     step = step.withColumn("_words", F.array_remove(F.split("_text", SPACES), "")).withColumn("_lines", lines)
     step = step.withColumns(
         {
@@ -102,8 +112,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
         F.length("_text") - F.length("_joined"),
     ]
     counted = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    kept = [c for c in docs.columns if c != "text"]
-    return step.select(*kept, *counted, F.array(*[c.cast("long") for c in classes]).alias("classes"), "common")
+    return step.select("_kept.*", *counted, F.array(*[c.cast("long") for c in classes]).alias("classes"), "common")
 
 
 def _covered(windows: Column) -> Column:

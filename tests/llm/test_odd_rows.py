@@ -32,7 +32,7 @@ def items(spark):
 
 
 OPERATORS = {
-    "quality rules": lambda spark, docs: quality_rules.judged(docs.select("doc_id", "text", "lang")),
+    "quality rules": lambda spark, docs: quality_rules.judged(docs),
     "near copies": lambda spark, docs: parity_join.near_duplicates(docs),
     "licences": lambda spark, docs: license_index.scan_licenses(docs),
     "personal data": lambda spark, docs: personal_data.redact(docs),

@@ -1,12 +1,16 @@
 """Operators against brute-force versions, round trips and held-out accuracy; all rows are made up."""
 
+import hashlib
 import os
 import random
 
 import numpy as np
 import pytest
 
+import corpus_pipeline
+
 from mixlens.llm import byte_bpe, contamination, host_reputation, language_id, license_index, parity_join, personal_data, quality_model, quality_rules
+from mixlens.sources.crm import read_table
 from tests.llm.rows import WORDS, documents, prose
 
 
@@ -134,3 +138,33 @@ def test_models_on_held_out_texts(spark):
     assert all(r.lang_pred == ("en" if r.doc_id % 2 else "de") for r in langs)
     scores = quality_model.score_quality(rest, quality_model.learn_quality(learned)).collect()
     assert np.mean([(r.score >= 0.5) == (r.doc_id % 4 > 1) for r in scores]) > 0.9
+
+
+def test_digests_and_pieces_of_ordinary_texts(spark, data_root):
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    folder = f"{data_root}/sf0.001"
+    texts = {r.doc_id: r.text or "" for r in read_table(spark, folder, "documents").collect()}
+    assert sum(len(byte_bpe.pieces(t)) > 1 for t in texts.values()) > 20
+    encoding = byte_bpe._encoding(byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)))
+    digest = lambda data: hashlib.sha256(data).hexdigest()
+    for row in byte_bpe.document_tokens(spark, folder).collect():
+        ids = encoding.encode_ordinary(texts[row.doc_id])
+        assert (row.n_tokens, row.ids_sha256) == (len(ids), digest(np.array(ids, "<u4").tobytes()))
+        assert row.decoded_sha256 == digest(texts[row.doc_id].encode())
+
+
+def test_pipeline_keeps_one_clean_copy_and_redacts_it(spark, scratch):
+    if not os.environ.get("TOKENIZER_DIR"):
+        pytest.skip("TOKENIZER_DIR is not set")
+    # Made-up documents: prose with an address and its near copy, junk, a benchmark passage and a blank text.
+    mail = prose(1, size=200) + " write to a.b@mail.example.com today"
+    texts = [(1, mail), (2, mail + " again"), (3, "buy this now " * 50), (4, prose(4, size=100) + " " + prose(9, size=40)), (5, ""), (6, None)]
+    texts += [(10 + i, prose(10 + i, size=200)) for i in range(20)]
+    rows = spark.createDataFrame([(i, t, "en", "made up", len(t or "")) for i, t in texts], "doc_id long, text string, lang string, source string, n_chars long")
+    rows.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([("a", prose(9, size=40))], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    encoding = byte_bpe._encoding(byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)))
+    found = {r.doc_id: encoding.decode(np.frombuffer(r.ids, "<u4").tolist()) for r in corpus_pipeline.run(spark, scratch).collect()}
+    assert set(found) == {1, *range(10, 30)}
+    assert found[1] == mail.replace("a.b@mail.example.com", "[email]")
