@@ -144,7 +144,11 @@ def decode_ids(encoded: DataFrame, ranks: bytes) -> DataFrame:
 def round_trip(docs: DataFrame, tokenizer_dir: str) -> DataFrame:
     """``doc_id``, ``ids``, their number and digest, and the digest of the decoded bytes for every row of ``docs``."""
     ranks = read_ranks(os.path.join(tokenizer_dir, RANK_FILE))
-    return decode_ids(encode_texts(docs, ranks, ["doc_id"]), ranks).select(
+    rows = docs.select(F.struct("doc_id").alias("row"), "text")
+    encoded, decoded = _encoder(ranks, CHUNK), _decoder(ranks)
+    schema = T.StructType([rows.schema["row"], *(T.StructField(c, T.BinaryType()) for c in ("ids", "decoded"))])
+    # One pass does both, so that a task keeps one tokenizer in memory.
+    return rows.mapInArrow(lambda batches: decoded(encoded(batches)), schema).select(
         "row.doc_id",
         "ids",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
