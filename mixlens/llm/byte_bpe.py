@@ -35,6 +35,7 @@ LOOK_AHEAD = 4
 BATCH = 1 << 22
 
 _pre_tokens = regex.compile(PATTERN)
+_word_end = regex.compile(r"(?<=[\p{L}\p{N}])[ \n]")
 
 
 @cache
@@ -54,6 +55,11 @@ def pieces(text: str, chunk: int = CHUNK, overlap: int = OVERLAP) -> list[str]:
     """``text`` cut where pre-tokens begin, into pieces of about ``chunk`` characters."""
     cuts, seam = [0], chunk
     while seam < len(text):
+        # Chunks agree at once where a word ends at white space, as no pre-token goes on there.
+        if sure := _word_end.search(text, seam, seam + overlap):
+            cuts.append(sure.start())
+            seam = cuts[-1] + chunk
+            continue
         reach, common = overlap, np.zeros(0, np.int64)
         while not len(common):
             end = min(seam + reach, len(text))
