@@ -413,34 +413,17 @@ def id_null_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return diag.id_null_patterns(_log(spark, data_dir))
 
 
-def _stages(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    log = _log(spark, data_dir)
-    pairs, touch_rows = prep.opp_contacts(log), prep.touches(log)
-    mix = att.campaign_mix(touch_rows, pairs)
-    return {
-        "event_log": log,
-        "opp_contacts": pairs,
-        "touches": touch_rows,
-        "contact_only_mix": att.contact_only_mix(touch_rows, pairs),
-        "attribute_in_window": att.attribute_in_window(touch_rows, pairs),
-        "link_touches": att.link_touches(touch_rows, pairs),
-        "campaign_mix": mix,
-        "customer_prospect_pairs": att.customer_prospect_pairs(mix),
-    }
-
-
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts after each stage of the build."""
-    st = _stages(spark, data_dir)
-    names = ["event_log", "opp_contacts", "touches", "contact_only_mix", "attribute_in_window", "link_touches", "campaign_mix"]
-    return diag.stage_sizes([(n, st[n]) for n in names])
+    log = _log(spark, data_dir)
+    pairs = prep.opp_contacts(log, ranked=False)
+    return diag.stage_row_counts(log, pairs, att.link_touches(prep.touches(log), pairs))
 
 
 def entity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct opportunities, campaigns, contacts and leads per attribution stage."""
-    st = _stages(spark, data_dir)
-    names = ["contact_only_mix", "attribute_in_window", "link_touches", "campaign_mix", "customer_prospect_pairs"]
-    return diag.entity_counts([(n, st[n]) for n in names])
+    log = _log(spark, data_dir)
+    return diag.entity_counts(att.link_touches(prep.touches(log), prep.opp_contacts(log, ranked=False)))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

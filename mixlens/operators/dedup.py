@@ -28,13 +28,14 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column
 
     ``order_by`` fields compare left to right; a null field sorts first, so
     wrap nullable fields with :func:`asc_nulls_last_key` when nulls must lose.
-    Ties on the whole order keep an arbitrary row, so the order should end in
-    a unique column.  Column order is preserved.
+    Ties on the whole order may mix values of the tied rows, so the order must
+    end in a column that tells rows apart.  Column order is preserved.
     """
     keys = list(keys)
     others = [c for c in df.columns if c not in keys]
     order = F.struct(*[(F.col(o) if isinstance(o, str) else o).alias(f"o{i}") for i, o in enumerate(order_by)])
     if not others:
         return df.select(*keys).distinct()
-    first = df.groupBy(*keys).agg(F.min_by(F.struct(*others), order).alias("_first"))
-    return first.select(*[F.col(k) for k in keys], *[F.col(f"_first.{c}").alias(c) for c in others]).select(*df.columns)
+    # One aggregate per column, so that Spark leaves out those that nobody reads.
+    firsts = df.withColumn("_order", order).groupBy(*keys).agg(*[F.min_by(c, "_order").alias(c) for c in others])
+    return firsts.select(*df.columns)

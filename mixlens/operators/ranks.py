@@ -47,7 +47,7 @@ def ranks_with_nulls_apart(
     Rows are counted per (all partition columns, value, block), where a block
     is ``block`` consecutive tie-breaks of rows without a value.  For each
     rank a running sum over its partition, ordered by value and then block,
-    gives the number of rows before each (value, block); it is joined back,
+    gives the number of rows before each (value, block); all are joined back at once,
     and a rank within the block, over at most ``block`` rows, finishes rows
     without a value.
     """
@@ -60,16 +60,12 @@ def ranks_with_nulls_apart(
         }
     )
     counts = rows.groupBy(*all_keys, value, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    out = rows
     for name, keys in ranks.items():
-        keys = list(keys)
-        before = Window.partitionBy(*keys).orderBy(v.asc_nulls_last(), F.col("_b").asc_nulls_first())
-        level = counts.groupBy(*keys, value, "_b").agg(F.sum("_n").alias("_n"))
-        level = level.select(
-            *keys, value, "_b",
-            F.coalesce(F.sum("_n").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias(f"_before_{name}"),
-        )
-        out = _attach(out, level, [*keys, value, "_b"])
+        # Rows up to this value and block, less those that share both.
+        through = Window.partitionBy(*keys).orderBy(v.asc_nulls_last(), F.col("_b").asc_nulls_first())
+        level = Window.partitionBy(*keys, value, "_b")
+        counts = counts.withColumn(f"_before_{name}", F.sum("_n").over(through) - F.sum("_n").over(level))
+    out = _attach(rows, counts.drop("_n"), [*all_keys, value, "_b"])
     for name, keys in ranks.items():
         # Valued rows sit alone in their window partition (``_solo``); rows
         # without a value share one per block.

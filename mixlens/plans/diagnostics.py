@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mixlens.functions import count_distinct_with_null, strict_sum
+from mixlens.functions import count_distinct_with_null, days_between, strict_sum
 from mixlens.operators import asc_nulls_last_key, first_per_key, share_of_total
-from mixlens.plans.prepare import first_contacts, primary_contacts, timely_conversions
+from mixlens.plans.prepare import timely_conversions
 from mixlens.rules import DEFAULT_RULES, Rules
 
 
@@ -43,30 +43,41 @@ def stacked_value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     )
 
 
-def stage_sizes(stages: Sequence[tuple[str, DataFrame]]) -> DataFrame:
-    """One row per named stage with its row count."""
-    parts = [df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("stage"), "n_rows") for name, df in stages]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+def _stages(rules: Rules) -> dict[str, Column]:
+    """Which rows of ``link_touches`` each later stage of the attribution keeps."""
+    in_window = F.col("opp_conv_date").isNull() | days_between("campaign_date", "opp_conv_date").between(0, rules.expiry_days)
+    mix = F.col("opp_id").isNull() | (F.col("campaign_date") <= F.col("opp_conv_date"))
+    return {
+        "contact_only_mix": (F.col("event_type") == rules.contact_touch_type) & in_window,
+        "attribute_in_window": in_window,
+        "link_touches": F.lit(True),
+        "campaign_mix": mix,
+        "customer_prospect_pairs": mix & F.col("account_type").isin(*rules.account_types),
+    }
+
+
+def stage_row_counts(log: DataFrame, pairs: DataFrame, linked: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Row counts of the log and of each stage of the attribution, all stages from one pass over ``linked``."""
+    kept = _stages(rules)
+    lead = F.when(F.col("event_type") == rules.lead_touch_type, F.col("touch_row"))
+    counts = {name: F.count_if(kept[name]) for name in ("attribute_in_window", "link_touches", "campaign_mix")}
+    # Touches of leads are appended once each, whatever they link to.
+    counts |= {"touches": F.count_distinct("touch_row"), "contact_only_mix": F.count_if(kept["contact_only_mix"]) + F.count_distinct(lead)}
+    stages = linked.agg(*[c.alias(name) for name, c in counts.items()])
+    out = stages.unpivot([], list(counts), "stage", "n_rows")
+    for name, df in (("event_log", log), ("opp_contacts", pairs)):
+        out = out.unionByName(df.agg(F.count(F.lit(1)).alias("n_rows")).withColumn("stage", F.lit(name)))
     return out
 
 
-def entity_counts(stages: Sequence[tuple[str, DataFrame]]) -> DataFrame:
-    """Distinct opportunities, campaigns, contacts and leads per named stage (null counts once)."""
-    parts = [
-        df.agg(
-            count_distinct_with_null("opp_id").alias("n_opps"),
-            count_distinct_with_null("campaign_id").alias("n_campaigns"),
-            count_distinct_with_null("contact_id").alias("n_contacts"),
-            count_distinct_with_null("lead_id").alias("n_leads"),
-        ).select(F.lit(name).alias("stage"), "n_opps", "n_campaigns", "n_contacts", "n_leads")
-        for name, df in stages
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def entity_counts(linked: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Distinct opportunities, campaigns, contacts and leads per stage (null counts once), from one pass over ``linked``."""
+    row = lambda name, opp: F.struct(F.lit(name).alias("stage"), opp.alias("opp_id"))
+    stages = [F.when(F.coalesce(test, F.lit(False)), row(name, F.col("opp_id"))) for name, test in _stages(rules).items()]
+    unattributed = F.when(F.col("event_type") == rules.lead_touch_type, row("contact_only_mix", F.lit(None).cast("string")))
+    rows = linked.select("campaign_id", "contact_id", "lead_id", F.inline(F.array_compact(F.array(*stages, unattributed))))
+    names = {"opp_id": "n_opps", "campaign_id": "n_campaigns", "contact_id": "n_contacts", "lead_id": "n_leads"}
+    return rows.groupBy("stage").agg(*[count_distinct_with_null(c).alias(n) for c, n in names.items()])
 
 
 def column_profile(df: DataFrame, order_col: str = "event_row") -> DataFrame:
@@ -188,10 +199,18 @@ def opp_total(pairs: DataFrame) -> DataFrame:
 
 
 def opp_totals(pairs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """:func:`opp_total` over all pairs, first contacts, and primary contacts."""
-    scopes = [("all", pairs), ("rank_1", first_contacts(pairs)), ("primary", primary_contacts(pairs, rules.max_days))]
-    parts = [opp_total(df).select(F.lit(name).alias("scope"), "n_opps", "total_amount") for name, df in scopes]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    """:func:`opp_total` over all pairs, first contacts, and primary contacts, from one pass over ``pairs``."""
+    first = F.col("contact_rank") == 1
+    scopes = {"all": F.lit(True), "rank_1": first, "primary": first & (F.col("opp_cr_to_conv_days") <= rules.max_days)}
+    tags = F.array_compact(F.array(*[F.when(test, F.lit(name)) for name, test in scopes.items()]))
+    rows = pairs.select(F.explode(tags).alias("scope"), "opp_id", "opp_amount", "account_type", "conv_row")
+    firsts = first_per_key(rows, ["scope", "opp_id"], [*asc_nulls_last_key("account_type"), "conv_row"])
+    totals = firsts.groupBy("scope").agg(F.count(F.lit(1)).alias("n_opps"), strict_sum("opp_amount").alias("total_amount"))
+    names = pairs.sparkSession.createDataFrame([(name,) for name in scopes], "scope string")
+    # A scope without any opportunity has a total of 0, one with an unknown amount has none.
+    amount = F.when(F.col("n_opps").isNull(), F.lit(0.0)).otherwise(F.col("total_amount"))
+    found = names.join(totals, "scope", "left")
+    return found.select("scope", F.coalesce("n_opps", F.lit(0)).cast("bigint").alias("n_opps"), amount.alias("total_amount"))
 
 
 def timely_customer_prospect_totals(pairs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
