@@ -1,15 +1,17 @@
 """Language-model scoring with a hashed maximum-entropy model.
 
-The most frequent words have a slot each, all others share slot 0.  The next
-slot is predicted in two softmax steps: its class, from the word before, the
-word before that (a skip feature) and hashed pairs of both; then the member of
-the class, from the word before.  A word of slot 0 adds its smoothed share
-among all such words.
-
-Training sees every text: contexts are counted over the whole corpus, and each
-round of updates sums the gradients of all counted contexts.  Counts of all
-words, a table that grows with the corpus, are joined with those words of a
-text that are not among the most frequent ones.
+Every word, also one that training lacks, belongs to one of 65,536 classes by
+its hash.  Classes are nested: each split of a set of classes in two is a softmax
+of its own, from the word before, the word before that (a skip feature) and the
+pair of both, all hashed into tables of weights.  Within its class, a word has its
+smoothed share of the class's tokens.  Without any weight the model is that of
+single-word frequencies.
+
+Training sees every text.  Each round of updates fits the weights of one kind of
+feature: tasks sum what followed each feature and what the model expected, and
+the weights move by the log of their ratio.  Counts of all words, a table that
+grows with the corpus, are joined with those words of a text that are not among
+the most frequent ones.
 """
 
 from __future__ import annotations
@@ -23,14 +25,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixlens.llm.storage import stored
-from mixlens.llm.words import NON_SPACE, split_words, text_slices
+from mixlens.llm.words import NON_SPACE, mix, split_words, text_slices
 from mixlens.sources.crm import read_table
 
-CLASSES, MEMBERS = 16, 32
-SLOTS = CLASSES * MEMBERS
-START = SLOTS
-PAIRS = 4096
-ROUNDS = 8
+# Splits from the set of all classes down to a single class.
+SPLITS = 16
+CLASSES = 1 << SPLITS
+# Kinds of features, in the order in which their weights are fitted.
+FEATURES = ("word before", "pair of words before", "skipped word")
+# Weights of each kind: a power of two near so many times the number of distinct words, within these powers.
+WEIGHTS_PER_WORD = 16
+LEAST_BITS, MOST_BITS = 12, 20
+# Tokens that a training task reads at least, so that its sums are smaller than its texts.
+TASK_TOKENS = 1 << 22
 # Words whose counts every task holds; the rest is looked up by a join.
 FREQUENT = 1 << 17
 # Added to each count, and to observed and expected counts of a feature.
@@ -38,9 +45,7 @@ SMOOTHING = 0.1
 PRIOR = 1.0
 
 END = np.uint64(0x5851F42D4C957F2D)
-# Rows of the class table (constant, word before, skipped word, hashed pair) and of the member table.
-CLASS_ROWS = 1 + 2 * (SLOTS + 1) + PAIRS
-MEMBER_ROWS = CLASSES + (SLOTS + 1) * CLASSES
+START = np.uint64(0x14057B7EF767814F)
 
 
 def _tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -67,21 +72,19 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 @dataclass
 class Vocabulary:
-    """Counts of the most frequent tokens, sorted by hash, with their slots; totals over all tokens."""
+    """Counts of the most frequent tokens, sorted by hash; totals over all tokens."""
 
     tokens: np.ndarray
     counts: np.ndarray
-    slots: np.ndarray
     total: int
     distinct: int
 
-    def find(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count (0 if not among the most frequent) and slot of each token."""
+    def find(self, tokens: np.ndarray) -> np.ndarray:
+        """Count of each token, 0 if it is not among the most frequent."""
         if not len(self.tokens):
-            return np.zeros(len(tokens), np.int64), np.zeros(len(tokens), np.int64)
+            return np.zeros(len(tokens), np.int64)
         at = np.minimum(np.searchsorted(self.tokens, tokens), len(self.tokens) - 1)
-        known = self.tokens[at] == tokens
-        return np.where(known, self.counts[at], 0), np.where(known, self.slots[at], 0)
+        return np.where(self.tokens[at] == tokens, self.counts[at], 0)
 
 
 def _vocabulary(counts: DataFrame) -> Vocabulary:
@@ -98,129 +101,100 @@ def _vocabulary(counts: DataFrame) -> Vocabulary:
     found = counts.filter(level >= lowest if lowest is not None else F.lit(False)).toPandas()
     tokens, n = found["token"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(np.int64)
     order = np.argsort(tokens)
-    tokens, n = tokens[order], n[order]
-    slots = np.zeros(len(tokens), np.int64)
-    top = np.lexsort((tokens, -n))[: SLOTS - 1]
-    slots[top] = np.arange(1, len(top) + 1)
-    return Vocabulary(tokens, n, slots, sum(x[2] for x in levels), sum(x[1] for x in levels))
+    return Vocabulary(tokens[order], n[order], sum(x[2] for x in levels), sum(x[1] for x in levels))
 
 
-def _contexts(slots: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Slots one and two places before each token; ``START`` before a text begins."""
+def _class_sizes(counts: DataFrame) -> np.ndarray:
+    """Smoothed number of training tokens in each class."""
+    group = F.shiftrightunsigned("token", 64 - SPLITS).cast("int")
+    # One row for each class at most.
+    found = counts.groupBy(group.alias("class")).agg((F.sum("n") + SMOOTHING * F.count("*")).alias("size")).toPandas()
+    sizes = np.full(CLASSES, SMOOTHING)
+    sizes[found["class"].to_numpy(np.int64)] += found["size"].to_numpy(np.float64)
+    return sizes
+
+
+def _features(tokens: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+    """Hash of each kind of feature for every token; ``START`` stands before a text begins."""
     first = np.cumsum(counts) - counts
-    one, two = np.roll(slots, 1), np.roll(slots, 2)
+    one, two = np.roll(tokens, 1), np.roll(tokens, 2)
     one[first] = two[first] = START
     two[first[counts > 1] + 1] = START
-    return one, two
-
-
-def _count_contexts(vocabulary: Vocabulary):
-    """Arrow function: how often each slot follows each pair of slots."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = []
-            for _, _, data, offsets in text_slices(batch.column(0)):
-                tokens, counts = _tokens(data, offsets)
-                slots = vocabulary.find(tokens)[1]
-                one, two = _contexts(slots, counts)
-                parts.append((one * (SLOTS + 1) + two) * SLOTS + slots)
-            if parts:
-                found, n = np.unique(np.concatenate(parts), return_counts=True)
-                yield _batch(one=found // (SLOTS * (SLOTS + 1)), context=found, n=n.astype(np.int64))
-
-    return run
-
-
-def _rows(one: np.ndarray, two: np.ndarray) -> list[np.ndarray]:
-    """Active rows of the class table."""
-    pair = (one * 0x9E3779B1 + two * 0x85EBCA6B) >> 7
-    return [np.zeros_like(one), 1 + one, 2 + SLOTS + two, 3 + 2 * SLOTS + pair % PAIRS]
-
-
-def _member_rows(one: np.ndarray, group: np.ndarray) -> list[np.ndarray]:
-    """Active rows of the member table."""
-    return [group, CLASSES + one * CLASSES + group]
-
-
-def _log_softmax(table: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
-    scores = table[rows[0]]
-    for row in rows[1:]:
-        scores += table[row]
-    scores -= scores.max(axis=1, keepdims=True)
-    scores -= np.log(np.exp(scores).sum(axis=1, keepdims=True))
-    return scores
+    return [one, mix(one * np.uint64(3) + two), mix(two)]
 
 
 @dataclass
 class Weights:
-    """Weights of both softmax steps."""
-
-    classes: np.ndarray
-    members: np.ndarray
-
-    def log10(self, one: np.ndarray, two: np.ndarray, slots: np.ndarray) -> np.ndarray:
-        """Log10 probability of each slot after its context."""
-        group, member = np.divmod(slots, MEMBERS)
-        every = np.arange(len(slots))
-        found = _log_softmax(self.classes, _rows(one, two))[every, group]
-        return (found + _log_softmax(self.members, _member_rows(one, group))[every, member]) / np.log(10)
-
-
-def _sums(rows: list[np.ndarray], values: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
-    """``values`` (one line per context) summed into the rows of a table that are active for it."""
-    columns = np.arange(shape[1])
-    found = np.zeros(shape[0] * shape[1])
-    for row in rows:
-        found += np.bincount((row[:, None] * shape[1] + columns).ravel(), values.ravel(), len(found))
-    return found.reshape(shape)
-
-
-def _gradients(weights: Weights):
-    """Arrow function: gradient and expected count of every weight, in blocks of one class row's width."""
+    """Smoothed class sizes, and one table of weights for each kind of feature fitted so far."""
+
+    sizes: np.ndarray
+    bits: int
+    tables: list[np.ndarray]
+
+    def places(self, feature: np.ndarray, split: np.ndarray) -> np.ndarray:
+        """Where the weight of each feature at each split is kept."""
+        mixed = (feature ^ (split * np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xD6E8FEB86659FD93)
+        return (mixed >> np.uint64(64 - self.bits)).view(np.int64)
+
+    def splits(self, tokens: np.ndarray, features: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each split above a token's class: its number, whether the class is in the upper half, and the odds (log) of that."""
+        sizes = [self.sizes]
+        while len(sizes[-1]) > 1:
+            sizes.append(sizes[-1].reshape(-1, 2).sum(axis=1))
+        for depth in range(SPLITS):
+            halves = np.log(sizes[SPLITS - depth - 1].reshape(-1, 2))
+            path = tokens >> np.uint64(63 - depth)
+            split = path >> np.uint64(1)
+            odds = (halves[:, 1] - halves[:, 0]).astype(np.float32)[split.view(np.int64)]
+            split |= np.uint64(1 << depth)
+            for table, feature in zip(self.tables, features, strict=False):
+                odds += table[self.places(feature, split)]
+            yield split, (path & np.uint64(1)).astype(bool), odds
+
+    def log10(self, tokens: np.ndarray, features: list[np.ndarray]) -> np.ndarray:
+        """Log10 probability of each token's class after its context, less the log10 size of the class."""
+        found = -np.log(self.sizes)[(tokens >> np.uint64(64 - SPLITS)).view(np.int64)]
+        for _, upper, odds in self.splits(tokens, features):
+            found -= np.logaddexp(0, np.where(upper, -odds, odds))
+        return found / np.log(10)
+
+
+def _followers(weights: Weights):
+    """Arrow function: per weight of the next kind of feature, how often it was active, led to the upper half, and was expected to."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shapes = (CLASS_ROWS, CLASSES), (MEMBER_ROWS, MEMBERS)
-        totals = [[np.zeros(s), np.zeros(s)] for s in shapes]
+        size = 1 << weights.bits
+        seen, expected = np.zeros(2 * size, np.int64), np.zeros(size)
         for batch in batches:
-            context = batch.column("context").to_numpy()
-            n = batch.column("n").to_numpy()[:, None]
-            rest, slots = np.divmod(context, SLOTS)
-            one, two = np.divmod(rest, SLOTS + 1)
-            group, member = np.divmod(slots, MEMBERS)
-            steps = (weights.classes, _rows(one, two), group), (weights.members, _member_rows(one, group), member)
-            for total, shape, (table, rows, seen) in zip(totals, shapes, steps, strict=True):
-                expected = n * np.exp(_log_softmax(table, rows))
-                off = -expected
-                off[np.arange(len(n)), seen] += n[:, 0]
-                total[0] += _sums(rows, off, shape)
-                total[1] += _sums(rows, expected, shape)
-        gradient, expected = (np.concatenate([t[i].reshape(-1, CLASSES) for t in totals]) for i in (0, 1))
-        blocks = np.flatnonzero(expected.any(axis=1))
-        values = np.hstack((gradient[blocks], expected[blocks]))
-        lists = pa.ListArray.from_arrays(np.arange(len(blocks) + 1, dtype=np.int32) * 2 * CLASSES, pa.array(values.ravel()))
-        yield _batch(block=blocks, values=lists)
+            for _, _, data, offsets in text_slices(batch.column(0)):
+                tokens, counts = _tokens(data, offsets)
+                features = _features(tokens, counts)
+                for split, upper, odds in weights.splits(tokens, features):
+                    at = weights.places(features[len(weights.tables)], split)
+                    np.add.at(seen, 2 * at + upper, 1)
+                    np.add.at(expected, at, (1 / (1 + np.exp(-odds))).astype(np.float64))
+        seen = seen.reshape(-1, 2)
+        for part in np.array_split(np.flatnonzero(seen.any(axis=1)), 64):
+            yield _batch(weight=part.astype(np.int32), lower=seen[part, 0], upper=seen[part, 1], expected=expected[part])
 
     return run
 
 
-def _fit(contexts: DataFrame, rounds: int) -> Weights:
-    """Weights after so many rounds of gradient updates over all of ``contexts``.
+def _fit(texts: DataFrame, weights: Weights, rounds: int) -> Weights:
+    """``weights`` with one more kind of feature after each round over all of ``texts``.
 
-    A gradient is scaled by the expected count, the bound on its curvature, and
-    shared among the features that are active together.
+    One feature of a kind is active at a time, so its weight can move the whole
+    way to where expected and observed counts agree.
     """
-    weights = Weights(np.zeros((CLASS_ROWS, CLASSES), np.float32), np.zeros((MEMBER_ROWS, MEMBERS), np.float32))
-    sums = [F.sum(F.col("values")[i]).alias(f"v{i}") for i in range(2 * CLASSES)]
+    ratio = lambda seen, expected: F.log((F.sum(seen) + PRIOR) / (F.greatest(F.sum(expected), F.lit(0.0)) + PRIOR))
+    step = ratio("upper", "expected") - ratio("lower", F.col("lower") + F.col("upper") - F.col("expected"))
     for _ in range(rounds):
-        parts = contexts.mapInArrow(_gradients(weights), "block bigint, values array<double>")
-        # One row for each block of weights at most.
-        found = parts.groupBy("block").agg(*sums).toPandas().to_numpy(np.float64)
-        blocks, gradient, expected = found[:, 0].astype(np.int64), found[:, 1 : CLASSES + 1], found[:, CLASSES + 1 :]
-        step = np.zeros(((CLASS_ROWS * CLASSES + MEMBER_ROWS * MEMBERS) // CLASSES, CLASSES))
-        step[blocks] = np.log1p(gradient / (expected + PRIOR))
-        weights.classes += step[:CLASS_ROWS] / 4
-        weights.members += step[CLASS_ROWS:].reshape(MEMBER_ROWS, MEMBERS) / 2
+        parts = texts.mapInArrow(_followers(weights), "weight int, lower bigint, upper bigint, expected double")
+        # One row for each weight at most.
+        found = parts.groupBy("weight").agg(step.cast("float").alias("step")).toPandas()
+        table = np.zeros(1 << weights.bits, np.float32)
+        table[found["weight"].to_numpy(np.int64)] = found["step"].to_numpy(np.float32)
+        weights = Weights(weights.sizes, weights.bits, [*weights.tables, table])
     return weights
 
 
@@ -233,43 +207,41 @@ class LanguageModel:
     weights: Weights
 
 
-def learn_language(docs: DataFrame, rounds: int = ROUNDS) -> LanguageModel:
-    """A model of all texts in ``docs`` (``text``); a null text is empty."""
+def learn_language(docs: DataFrame, rounds: int = len(FEATURES)) -> LanguageModel:
+    """A model of all texts in ``docs`` (``text``); a null text is empty.
+
+    ``rounds`` is the number of kinds of features to fit, in the order of ``FEATURES``.
+    """
     texts = docs.select("text")
     counts = texts.mapInArrow(_count_tokens, "token bigint, n bigint").groupBy("token").agg(F.sum("n").alias("n"))
     counts = stored(counts, "token-counts")
     vocabulary = _vocabulary(counts)
-    contexts = texts.mapInArrow(_count_contexts(vocabulary), "one bigint, context bigint, n bigint")
-    contexts = contexts.groupBy("one", "context").agg(F.sum("n").alias("n"))
-    # Contexts with the same word before lie together, so that few tasks add to the same weights.
-    contexts = stored(contexts.repartition("one").select("context", "n"), "context-counts")
-    return LanguageModel(counts, vocabulary, _fit(contexts, rounds))
+    bits = min(max(int(WEIGHTS_PER_WORD * vocabulary.distinct).bit_length(), LEAST_BITS), MOST_BITS)
+    texts = texts.coalesce(int(vocabulary.total) // TASK_TOKENS + 1)
+    return LanguageModel(counts, vocabulary, _fit(texts, Weights(_class_sizes(counts), bits, []), rounds))
 
 
-SCORED = "n_tokens bigint, n_seen bigint, seen double, slots double, n_other bigint, other double, rest array<bigint>"
+SCORED = "n_tokens bigint, n_seen bigint, seen double, classes double, rest array<bigint>"
 
 
 def _scores(vocabulary: Vocabulary, weights: Weights):
-    """Arrow function: what a text's frequent tokens add to its scores, and the tokens that are left."""
+    """Arrow function: what a text's classes and frequent tokens add to its scores, and the tokens that are left."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at, to, data, offsets in text_slices(batch.column("text")):
                 tokens, counts = _tokens(data, offsets)
                 row = np.repeat(np.arange(to - at), counts)
-                n, slots = vocabulary.find(tokens)
-                logs = np.where(n > 0, np.log10(n + SMOOTHING), 0.0)
-                add = lambda x, row=row, size=to - at: np.bincount(row, x, size)
+                n = vocabulary.find(tokens)
                 left = n == 0
+                add = lambda x, row=row, size=to - at: np.bincount(row, x, size)
                 ends = np.concatenate(([0], np.cumsum(add(left)))).astype(np.int32)
                 yield _batch(
                     doc_id=batch.column("doc_id").slice(at, to - at),
                     n_tokens=counts.astype(np.int64),
                     n_seen=add(~left).astype(np.int64),
-                    seen=add(logs),
-                    slots=add(weights.log10(*_contexts(slots, counts), slots)),
-                    n_other=add(slots == 0).astype(np.int64),
-                    other=add(np.where(slots == 0, logs, 0.0)),
+                    seen=add(np.where(left, 0.0, np.log10(n + SMOOTHING))),
+                    classes=add(weights.log10(tokens, _features(tokens, counts))),
                     rest=pa.ListArray.from_arrays(ends, pa.array(tokens[left].view(np.int64))),
                 )
 
@@ -294,19 +266,13 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     rest = parts.select("row", F.explode("rest").alias("token")).join(model.counts, "token")
     rest = rest.groupBy("row").agg(F.sum(gain).alias("gain"), F.count("*").alias("n_gain"))
     left = F.coalesce("gain", F.lit(0.0)) + F.size("rest") * float(np.log10(SMOOTHING))
-    share = lambda total, distinct: float(np.log10(total + SMOOTHING * (distinct + 1)))
-    own = vocabulary.slots > 0
+    every = float(np.log10(vocabulary.total + SMOOTHING * (vocabulary.distinct + 1)))
     return parts.join(rest, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_seen") + F.coalesce("n_gain", F.lit(0))).alias("n_known"),
-        (F.col("seen") + left - F.col("n_tokens") * share(vocabulary.total, vocabulary.distinct)).alias("base_score"),
-        (
-            F.col("slots")
-            + F.col("other")
-            + left
-            - F.col("n_other") * share(vocabulary.total - vocabulary.counts[own].sum(), vocabulary.distinct - own.sum())
-        ).alias("score"),
+        (F.col("seen") + left - F.col("n_tokens") * every).alias("base_score"),
+        (F.col("seen") + left + F.col("classes")).alias("score"),
     )
 
 
