@@ -98,8 +98,8 @@ def _vocabulary(counts: DataFrame) -> Vocabulary:
         if size > FREQUENT:
             break
         lowest = at
-    found = counts.filter(level >= lowest if lowest is not None else F.lit(False)).toPandas()
-    tokens, n = found["token"].to_numpy(np.int64).view(np.uint64), found["n"].to_numpy(np.int64)
+    found = counts.filter(level >= lowest if lowest is not None else F.lit(False)).toArrow()
+    tokens, n = found["token"].to_numpy().view(np.uint64), found["n"].to_numpy()
     order = np.argsort(tokens)
     return Vocabulary(tokens[order], n[order], sum(x[2] for x in levels), sum(x[1] for x in levels))
 
@@ -108,9 +108,9 @@ def _class_sizes(counts: DataFrame) -> np.ndarray:
     """Smoothed number of training tokens in each class."""
     group = F.shiftrightunsigned("token", 64 - SPLITS).cast("int")
     # One row for each class at most.
-    found = counts.groupBy(group.alias("class")).agg((F.sum("n") + SMOOTHING * F.count("*")).alias("size")).toPandas()
+    found = counts.groupBy(group.alias("class")).agg((F.sum("n") + SMOOTHING * F.count("*")).alias("size")).toArrow()
     sizes = np.full(CLASSES, SMOOTHING)
-    sizes[found["class"].to_numpy(np.int64)] += found["size"].to_numpy(np.float64)
+    sizes[found["class"].to_numpy()] += found["size"].to_numpy()
     return sizes
 
 
@@ -191,9 +191,9 @@ def _fit(texts: DataFrame, weights: Weights, rounds: int) -> Weights:
     for _ in range(rounds):
         parts = texts.mapInArrow(_followers(weights), "weight int, lower bigint, upper bigint, expected double")
         # One row for each weight at most.
-        found = parts.groupBy("weight").agg(step.cast("float").alias("step")).toPandas()
+        found = parts.groupBy("weight").agg(step.cast("float").alias("step")).toArrow()
         table = np.zeros(1 << weights.bits, np.float32)
-        table[found["weight"].to_numpy(np.int64)] = found["step"].to_numpy(np.float32)
+        table[found["weight"].to_numpy()] = found["step"].to_numpy()
         weights = Weights(weights.sizes, weights.bits, [*weights.tables, table])
     return weights
 
