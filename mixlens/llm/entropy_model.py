@@ -191,7 +191,7 @@ def _fit(texts: DataFrame, weights: Weights, rounds: int) -> Weights:
     for _ in range(rounds):
         parts = texts.mapInArrow(_followers(weights), "weight int, lower bigint, upper bigint, expected double")
         # One row for each weight at most.
-        found = parts.groupBy("weight").agg(step.cast("float").alias("step")).toArrow()
+        found = stored(parts.groupBy("weight").agg(step.cast("float").alias("step")), "weights").toArrow()
         table = np.zeros(1 << weights.bits, np.float32)
         table[found["weight"].to_numpy()] = found["step"].to_numpy()
         weights = Weights(weights.sizes, weights.bits, [*weights.tables, table])
