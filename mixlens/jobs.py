@@ -35,7 +35,8 @@ from mixlens.schema import (
 )
 from mixlens.session import checkpoint_root
 from mixlens.sources import read_crm_events, read_export_text, read_opp_info
-from mixlens.sources.sinks import read_current, write_csv_export, write_scorecards, write_table
+from mixlens.sources.buckets import read_buckets
+from mixlens.sources.sinks import write_csv_export, write_scorecards, write_table
 from mixlens.streaming.incremental import IncrementalAttribution, TouchCountsStream, log_stream, run_to_completion
 
 
@@ -548,21 +549,21 @@ def campaign_mix_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attribution table maintained from the log read as a stream, after all rows arrived."""
     job = IncrementalAttribution(_folder(spark, data_dir, "campaign-mix"))
     run_to_completion(job.start(_log_stream(spark, data_dir)))
-    return read_current(spark, job.root, "campaign_mix")
+    return read_buckets(spark, job.root, "campaign_mix")
 
 
 def opp_contacts_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The contact-opportunity table maintained from the streaming log."""
     job = IncrementalAttribution(_folder(spark, data_dir, "opp-contacts"))
     run_to_completion(job.start(_log_stream(spark, data_dir)))
-    return read_current(spark, job.root, "opp_contacts")
+    return read_buckets(spark, job.root, "opp_contacts")
 
 
 def touch_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily touch counts per campaign maintained from the streaming log."""
     job = TouchCountsStream(_folder(spark, data_dir, "touch-counts"))
     run_to_completion(job.start(_log_stream(spark, data_dir)))
-    return read_current(spark, job.root, "touch_counts")
+    return read_buckets(spark, job.root, "touch_counts")
 
 
 # ---------------------------------------------------------------- end to end

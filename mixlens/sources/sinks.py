@@ -31,8 +31,8 @@ def run_path(root: str, name: str, run_id: str) -> str:
     return f"{root.rstrip('/')}/{name}/run={run_id}"
 
 
-def current_run(spark: SparkSession, root: str, name: str) -> str | None:
-    """The newest complete run folder of output ``name``, or None."""
+def current_run(spark: SparkSession, root: str, name: str, before: str | None = None) -> str | None:
+    """The newest complete run folder of output ``name``, or None; with ``before``, only run ids that sort before it count."""
     fs, base, jvm = _fs(spark, f"{root.rstrip('/')}/{name}")
     if not fs.exists(base):
         return None
@@ -41,6 +41,8 @@ def current_run(spark: SparkSession, root: str, name: str) -> str | None:
         reverse=True,
     )
     for r in runs:
+        if before is not None and r >= f"run={before}":
+            continue
         if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{base.toString()}/{r}/_SUCCESS")):
             return f"{base.toString()}/{r}"
     return None
