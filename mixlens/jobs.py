@@ -13,10 +13,11 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mixlens.plans import append
 from mixlens.plans import approx as apx
 from mixlens.plans import attribute as att
 from mixlens.plans import diagnostics as diag
-from mixlens.plans import credit, funnel, identity, ingest, propensity
+from mixlens.plans import credit, funnel, identity, ingest, lift, propensity, restatement
 from mixlens.plans import refresh as rf
 from mixlens.plans import outcomes as oc
 from mixlens.plans import prepare as prep
@@ -344,6 +345,17 @@ def stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnel.stage_durations(_log(spark, data_dir), _mix(spark, data_dir))
 
 
+def attribution_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Qualified opportunities per campaign year as known at each year's end, and how late rows changed them."""
+    return restatement.attribution_restatement(_log(spark, data_dir))
+
+
+def campaign_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversions of touched contacts against those of comparable contacts, per campaign type."""
+    log = _log(spark, data_dir)
+    return lift.campaign_lift(log, prep.touches(log), prep.opp_contacts(log, ranked=False))
+
+
 def touch_lag_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribution rows per campaign type and larger-lag bucket."""
     return rep.touch_lag_mix(_mix(spark, data_dir))
@@ -506,6 +518,11 @@ def csv_attribution_build(spark: SparkSession, data_dir: str, out: str | None =
     return rf.build_from_export(spark, read_export_text(spark, data_dir), read_opp_info(spark, data_dir), out)
 
 
+def export_append(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Rows of the raw text export that the log lacks; the grown log is written under ``out`` as table ``event_log``."""
+    return append.append_export(_log(spark, data_dir), read_export_text(spark, data_dir), out or _folder(spark, data_dir, "grown-log"))
+
+
 def extra_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guessed types of the export's undeclared columns."""
     return ingest.infer_column_types(read_export_text(spark, data_dir))

@@ -65,15 +65,15 @@ CONVERSION_FIELDS = ("opp_amount", "opp_created_date", "event_date", "opportunit
 TOUCH_FIELDS = ("event_date", "campaign_type", "account_type")
 
 
-def conversion_rows(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Conversion rows reduced to the pair key, the kept fields and ``event_row``."""
-    return conversion_events(log, rules).select("contact_id", "opp_id", *CONVERSION_FIELDS, "event_row")
+def conversion_rows(log: DataFrame, rules: Rules = DEFAULT_RULES, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Conversion rows reduced to the pair key, the kept fields, ``event_row`` and ``extra`` columns."""
+    return conversion_events(log, rules).select("contact_id", "opp_id", *CONVERSION_FIELDS, "event_row", *extra)
 
 
-def touch_event_rows(log: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Campaign rows reduced to the touch key (event type lower-cased), the kept fields and ``event_row``."""
+def touch_event_rows(log: DataFrame, rules: Rules = DEFAULT_RULES, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Campaign rows reduced to the touch key (event type lower-cased), the kept fields, ``event_row`` and ``extra`` columns."""
     return campaign_events(log, rules).select(
-        "campaign_id", "lead_id", "contact_id", F.lower("event_type").alias("event_type"), *TOUCH_FIELDS, "event_row"
+        "campaign_id", "lead_id", "contact_id", F.lower("event_type").alias("event_type"), *TOUCH_FIELDS, "event_row", *extra
     )
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mixlens import jobs
-from mixlens.plans import credit, funnel, reports
+from mixlens.plans import credit, funnel, lift, reports, restatement
 from mixlens.plans import outcomes as oc
 from mixlens.plans import prepare as prep
 from tests.compare import compare, duckdb_over
@@ -24,6 +24,8 @@ STATEMENTS = {
     "acc_type_rank_win_rate": reports.ACC_TYPE_RANK_WIN_RATE_SQL,
     "scorecard_by_quarter": reports.SCORECARD_BY_QUARTER_SQL,
     "campaign_sub_type_scorecard": reports.CAMPAIGN_SUB_TYPE_SCORECARD_SQL,
+    "attribution_restatement": restatement.ATTRIBUTION_RESTATEMENT_SQL,
+    "campaign_lift": lift.CAMPAIGN_LIFT_SQL,
 }
 
 
