@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,12 @@ FEATURES = ("word before", "pair of words before", "skipped word")
 # Weights of each kind: a power of two near so many times the number of distinct words, within these powers.
 WEIGHTS_PER_WORD = 16
 LEAST_BITS, MOST_BITS = 12, 20
+# Weights whose sums travel together in one row.
+PART = 1 << 7
 # Tokens that a training task reads at least, so that its sums are smaller than its texts.
 TASK_TOKENS = 1 << 22
+# Tokens whose splits are worked out at a time, so that all arrays on the way stay in the processor's cache.
+BLOCK_TOKENS = 1 << 13
 # Words whose counts every task holds; the rest is looked up by a join.
 FREQUENT = 1 << 17
 # Added to each count, and to observed and expected counts of a feature.
@@ -123,6 +128,13 @@ def _features(tokens: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     return [one, mix(one * np.uint64(3) + two), mix(two)]
 
 
+def _blocks(tokens: np.ndarray, features: list[np.ndarray]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
+    """Consecutive tokens, ``BLOCK_TOKENS`` at most, with their features."""
+    for at in range(0, len(tokens), BLOCK_TOKENS):
+        part = slice(at, at + BLOCK_TOKENS)
+        yield tokens[part], [feature[part] for feature in features]
+
+
 @dataclass
 class Weights:
     """Smoothed class sizes, and one table of weights for each kind of feature fitted so far."""
@@ -131,70 +143,110 @@ class Weights:
     bits: int
     tables: list[np.ndarray]
 
+    @cached_property
+    def odds(self) -> np.ndarray:
+        """Odds (log) of the upper half at each split, by its number, before any weight is added."""
+        found, sizes = np.zeros(CLASSES, np.float32), self.sizes
+        for depth in reversed(range(SPLITS)):
+            halves = np.log(sizes.reshape(-1, 2))
+            found[1 << depth : 2 << depth] = halves[:, 1] - halves[:, 0]
+            sizes = sizes.reshape(-1, 2).sum(axis=1)
+        return found
+
     def places(self, feature: np.ndarray, split: np.ndarray) -> np.ndarray:
-        """Where the weight of each feature at each split is kept."""
-        mixed = (feature ^ (split * np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xD6E8FEB86659FD93)
-        return (mixed >> np.uint64(64 - self.bits)).view(np.int64)
+        """Where the weight of each feature at each split is kept; ``split`` is a key from ``splits``."""
+        mixed = feature ^ split
+        mixed *= np.uint64(0xD6E8FEB86659FD93)
+        mixed >>= np.uint64(64 - self.bits)
+        return mixed.view(np.int64)
 
     def splits(self, tokens: np.ndarray, features: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each split above a token's class: its number, whether the class is in the upper half, and the odds (log) of that."""
-        sizes = [self.sizes]
-        while len(sizes[-1]) > 1:
-            sizes.append(sizes[-1].reshape(-1, 2).sum(axis=1))
+        """For each split above a token's class: its key, whether the class is in the upper half, and the odds (log) of that."""
         for depth in range(SPLITS):
-            halves = np.log(sizes[SPLITS - depth - 1].reshape(-1, 2))
             path = tokens >> np.uint64(63 - depth)
             split = path >> np.uint64(1)
-            odds = (halves[:, 1] - halves[:, 0]).astype(np.float32)[split.view(np.int64)]
             split |= np.uint64(1 << depth)
+            odds = self.odds[split.view(np.int64)]
+            split *= np.uint64(0x9E3779B97F4A7C15)
             for table, feature in zip(self.tables, features, strict=False):
                 odds += table[self.places(feature, split)]
-            yield split, (path & np.uint64(1)).astype(bool), odds
+            path &= np.uint64(1)
+            yield split, path.astype(bool), odds
 
     def log10(self, tokens: np.ndarray, features: list[np.ndarray]) -> np.ndarray:
         """Log10 probability of each token's class after its context, less the log10 size of the class."""
         found = -np.log(self.sizes)[(tokens >> np.uint64(64 - SPLITS)).view(np.int64)]
-        for _, upper, odds in self.splits(tokens, features):
-            found -= np.logaddexp(0, np.where(upper, -odds, odds))
+        at = 0
+        for block, context in _blocks(tokens, features):
+            part = found[at : at + len(block)]
+            at += len(block)
+            # The log of 1 + exp(x) is that of 1 + exp(-|x|), and x where that is positive; factors of 2 at most need one log.
+            factors = np.ones(len(block))
+            for _, upper, odds in self.splits(block, context):
+                odds *= 1 - 2 * upper.astype(np.float32)
+                part -= np.maximum(odds, 0)
+                factors *= 1 + np.exp(-np.abs(odds))
+            part -= np.log(factors)
         return found / np.log(10)
 
 
 def _followers(weights: Weights):
-    """Arrow function: per weight of the next kind of feature, how often it was active, led to the upper half, and was expected to."""
+    """Arrow function: sums for each weight of the next kind of feature, in parts of ``PART`` weights.
+
+    They are how often the feature was followed by the lower and by the upper half, and how often the upper was expected.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = 1 << weights.bits
-        seen, expected = np.zeros(2 * size, np.int64), np.zeros(size)
+        # Side by side, as each token adds to two of the three.
+        sums = np.zeros(3 << weights.bits)
         for batch in batches:
             for _, _, data, offsets in text_slices(batch.column(0)):
                 tokens, counts = _tokens(data, offsets)
-                features = _features(tokens, counts)
-                for split, upper, odds in weights.splits(tokens, features):
-                    at = weights.places(features[len(weights.tables)], split)
-                    np.add.at(seen, 2 * at + upper, 1)
-                    np.add.at(expected, at, (1 / (1 + np.exp(-odds))).astype(np.float64))
-        seen = seen.reshape(-1, 2)
-        for part in np.array_split(np.flatnonzero(seen.any(axis=1)), 64):
-            yield _batch(weight=part.astype(np.int32), lower=seen[part, 0], upper=seen[part, 1], expected=expected[part])
+                for block, features in _blocks(tokens, _features(tokens, counts)):
+                    for split, upper, odds in weights.splits(block, features):
+                        at = weights.places(features[len(weights.tables)], split)
+                        at *= 3
+                        np.add.at(sums, at + upper, 1.0)
+                        at += 2
+                        np.add.at(sums, at, (1 / (1 + np.exp(-odds))).astype(np.float64))
+        sums = sums.reshape(-1, 3 * PART)
+        for parts in np.array_split(np.flatnonzero(sums.any(axis=1)), 16):
+            yield _batch(part=parts.astype(np.int32), sums=pa.array([sums[part].tobytes() for part in parts], pa.binary()))
 
     return run
 
 
+def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the sums of each part, and find how far its weights move: the log of observed over expected counts."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for part, found in zip(batch["part"].to_pylist(), batch["sums"], strict=True):
+            found = np.frombuffer(found.as_buffer())
+            if part in sums:
+                sums[part] += found
+            else:
+                sums[part] = found.copy()
+    for part, found in sums.items():
+        lower, upper, expected = found.reshape(-1, 3).T
+        ratio = lambda seen, expected: np.log((seen + PRIOR) / (np.maximum(expected, 0) + PRIOR))
+        step = ratio(upper, expected) - ratio(lower, lower + upper - expected)
+        yield _batch(part=np.array([part], np.int32), steps=pa.array([step.astype(np.float32).tobytes()], pa.binary()))
+
+
 def _fit(texts: DataFrame, weights: Weights, rounds: int) -> Weights:
     """``weights`` with one more kind of feature after each round over all of ``texts``.
 
     One feature of a kind is active at a time, so its weight can move the whole
     way to where expected and observed counts agree.
     """
-    ratio = lambda seen, expected: F.log((F.sum(seen) + PRIOR) / (F.greatest(F.sum(expected), F.lit(0.0)) + PRIOR))
-    step = ratio("upper", "expected") - ratio("lower", F.col("lower") + F.col("upper") - F.col("expected"))
     for _ in range(rounds):
-        parts = texts.mapInArrow(_followers(weights), "weight int, lower bigint, upper bigint, expected double")
-        # One row for each weight at most.
-        found = stored(parts.groupBy("weight").agg(step.cast("float").alias("step")), "weights").toArrow()
-        table = np.zeros(1 << weights.bits, np.float32)
-        table[found["weight"].to_numpy()] = found["step"].to_numpy()
-        weights = Weights(weights.sizes, weights.bits, [*weights.tables, table])
+        sums = texts.mapInArrow(_followers(weights), "part int, sums binary")
+        # One row for each part of the weights at most.
+        found = stored(sums.repartition("part").mapInArrow(_steps, "part int, steps binary"), "weights").toArrow()
+        table = np.zeros(((1 << weights.bits) // PART, PART), np.float32)
+        for part, steps in zip(found["part"].to_pylist(), found["steps"].to_pylist(), strict=True):
+            table[part] = np.frombuffer(steps, np.float32)
+        weights = Weights(weights.sizes, weights.bits, [*weights.tables, table.ravel()])
     return weights
 
 

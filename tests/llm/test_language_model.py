@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from mixlens.llm import entropy_model
@@ -46,3 +47,31 @@ def test_classes_after_a_context_add_up_to_one():
     classes = np.arange(entropy_model.CLASSES, dtype=np.uint64) << np.uint64(64 - entropy_model.SPLITS)
     context = [np.full(len(classes), x, np.uint64) for x in (5, 6, 7)]
     assert (10 ** weights.log10(classes, context) * weights.sizes).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_training_sends_its_sums_in_few_rows():
+    bits, splits = 14, entropy_model.SPLITS
+    weights = entropy_model.Weights(np.random.default_rng(2).uniform(0.1, 9, entropy_model.CLASSES), bits, [])
+    texts = [sentence(i) for i in range(400)]
+    halves = [pa.RecordBatch.from_pydict({"text": texts[at : at + 200]}) for at in (0, 200)]
+    sent = [batch for half in halves for batch in entropy_model._followers(weights)(iter([half]))]
+    assert sum(batch.num_rows for batch in sent) <= 2 * (1 << bits) // entropy_model.PART
+    moved = np.zeros(((1 << bits) // entropy_model.PART, entropy_model.PART), np.float32)
+    for batch in entropy_model._steps(iter(sent)):
+        moved[batch["part"][0].as_py()] = np.frombuffer(batch["steps"][0].as_py(), np.float32)
+
+    # The same from single counts of every weight.
+    tokens = [[*text.split(" "), None] for text in texts]
+    hashes, counts = entropy_model._tokens(np.frombuffer("".join(texts).encode(), np.uint8), np.cumsum([0, *map(len, texts)]))
+    assert len(hashes) == sum(map(len, tokens))
+    before = entropy_model._features(hashes, counts)[0]
+    lower, upper, expected = Counter(), Counter(), Counter()
+    for split, up, odds in weights.splits(hashes, [before]):
+        for at, led, x in zip(weights.places(before, split).tolist(), up.tolist(), odds.tolist(), strict=True):
+            (upper if led else lower)[at] += 1
+            expected[at] += 1 / (1 + math.exp(-x))
+    assert sum(lower.values()) + sum(upper.values()) == splits * len(hashes)
+    for at, found in enumerate(moved.ravel().tolist()):
+        seen = lower[at] + upper[at]
+        step = math.log((upper[at] + 1) / (expected[at] + 1)) - math.log((lower[at] + 1) / (seen - expected[at] + 1))
+        assert found == pytest.approx(step, abs=1e-4)
