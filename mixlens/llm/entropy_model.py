@@ -32,11 +32,13 @@ from mixlens.sources.crm import read_table
 # Splits from the set of all classes down to a single class.
 SPLITS = 16
 CLASSES = 1 << SPLITS
+# The first splits settle most about a word, so each has twice as many weights as a later one.
+FIRST_SPLITS = SPLITS // 2
 # Kinds of features, in the order in which their weights are fitted.
 FEATURES = ("word before", "pair of words before", "skipped word")
-# Weights of each kind: a power of two near so many times the number of distinct words, within these powers.
-WEIGHTS_PER_WORD = 16
-LEAST_BITS, MOST_BITS = 12, 20
+# Weights of each kind: three quarters of a power of two near so many times the number of distinct words, within these powers.
+WEIGHTS_PER_WORD = 32
+LEAST_BITS, MOST_BITS = 13, 21
 # Weights whose sums travel together in one row.
 PART = 1 << 7
 # Tokens that a training task reads at least, so that its sums are smaller than its texts.
@@ -128,13 +130,6 @@ def _features(tokens: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
     return [one, mix(one * np.uint64(3) + two), mix(two)]
 
 
-def _blocks(tokens: np.ndarray, features: list[np.ndarray]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-    """Consecutive tokens, ``BLOCK_TOKENS`` at most, with their features."""
-    for at in range(0, len(tokens), BLOCK_TOKENS):
-        part = slice(at, at + BLOCK_TOKENS)
-        yield tokens[part], [feature[part] for feature in features]
-
-
 @dataclass
 class Weights:
     """Smoothed class sizes, and one table of weights for each kind of feature fitted so far."""
@@ -153,41 +148,52 @@ class Weights:
             sizes = sizes.reshape(-1, 2).sum(axis=1)
         return found
 
-    def places(self, feature: np.ndarray, split: np.ndarray) -> np.ndarray:
-        """Where the weight of each feature at each split is kept; ``split`` is a key from ``splits``."""
-        mixed = feature ^ split
+    @property
+    def size(self) -> int:
+        """Number of weights of each kind of feature."""
+        return 3 << (self.bits - 2)
+
+    def places(self, feature: np.ndarray, split: np.ndarray, depth: int) -> np.ndarray:
+        """Where the weight of each feature at each split is kept: every depth has a stretch of its own, small enough to stay in cache."""
+        first = depth < FIRST_SPLITS
+        bits = self.bits - SPLITS.bit_length() + first
+        mixed = split * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= feature
         mixed *= np.uint64(0xD6E8FEB86659FD93)
-        mixed >>= np.uint64(64 - self.bits)
+        mixed >>= np.uint64(64 - bits)
+        mixed += np.uint64((depth if first else depth + FIRST_SPLITS) << bits)
         return mixed.view(np.int64)
 
-    def splits(self, tokens: np.ndarray, features: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each split above a token's class: its key, whether the class is in the upper half, and the odds (log) of that."""
+    def splits(self, tokens: np.ndarray, features: list[np.ndarray]) -> Iterator[tuple[slice, list[np.ndarray], np.ndarray, np.ndarray]]:
+        """All splits above the tokens' classes, one depth after the other, for ``BLOCK_TOKENS`` tokens at a time.
+
+        Yields which tokens they are, the places of their weights (of each kind of feature fitted so far and of
+        the next one), whether the class is in the upper half, and the odds (log) of that.
+        """
+        features = features[: len(self.tables) + 1]
         for depth in range(SPLITS):
-            path = tokens >> np.uint64(63 - depth)
-            split = path >> np.uint64(1)
-            split |= np.uint64(1 << depth)
-            odds = self.odds[split.view(np.int64)]
-            split *= np.uint64(0x9E3779B97F4A7C15)
-            for table, feature in zip(self.tables, features, strict=False):
-                odds += table[self.places(feature, split)]
-            path &= np.uint64(1)
-            yield split, path.astype(bool), odds
+            for at in range(0, len(tokens), BLOCK_TOKENS):
+                part = slice(at, at + BLOCK_TOKENS)
+                path = tokens[part] >> np.uint64(63 - depth)
+                split = path >> np.uint64(1)
+                split |= np.uint64(1 << depth)
+                odds = self.odds[split.view(np.int64)]
+                places = [self.places(feature[part], split, depth) for feature in features]
+                for table, place in zip(self.tables, places, strict=False):
+                    odds += table[place]
+                path &= np.uint64(1)
+                yield part, places, path.astype(bool), odds
 
     def log10(self, tokens: np.ndarray, features: list[np.ndarray]) -> np.ndarray:
         """Log10 probability of each token's class after its context, less the log10 size of the class."""
         found = -np.log(self.sizes)[(tokens >> np.uint64(64 - SPLITS)).view(np.int64)]
-        at = 0
-        for block, context in _blocks(tokens, features):
-            part = found[at : at + len(block)]
-            at += len(block)
-            # The log of 1 + exp(x) is that of 1 + exp(-|x|), and x where that is positive; factors of 2 at most need one log.
-            factors = np.ones(len(block))
-            for _, upper, odds in self.splits(block, context):
-                odds *= 1 - 2 * upper.astype(np.float32)
-                part -= np.maximum(odds, 0)
-                factors *= 1 + np.exp(-np.abs(odds))
-            part -= np.log(factors)
-        return found / np.log(10)
+        # The log of 1 + exp(x) is that of 1 + exp(-|x|), and x where that is positive; factors of 2 at most need one log.
+        factors = np.ones(len(tokens))
+        for part, _, upper, odds in self.splits(tokens, features):
+            odds *= 1 - 2 * upper.astype(np.float32)
+            found[part] -= np.maximum(odds, 0)
+            factors[part] *= 1 + np.exp(-np.abs(odds))
+        return (found - np.log(factors)) / np.log(10)
 
 
 def _followers(weights: Weights):
@@ -198,17 +204,15 @@ def _followers(weights: Weights):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Side by side, as each token adds to two of the three.
-        sums = np.zeros(3 << weights.bits)
+        sums = np.zeros(3 * weights.size)
         for batch in batches:
             for _, _, data, offsets in text_slices(batch.column(0)):
                 tokens, counts = _tokens(data, offsets)
-                for block, features in _blocks(tokens, _features(tokens, counts)):
-                    for split, upper, odds in weights.splits(block, features):
-                        at = weights.places(features[len(weights.tables)], split)
-                        at *= 3
-                        np.add.at(sums, at + upper, 1.0)
-                        at += 2
-                        np.add.at(sums, at, (1 / (1 + np.exp(-odds))).astype(np.float64))
+                for _, places, upper, odds in weights.splits(tokens, _features(tokens, counts)):
+                    at = places[-1] * 3
+                    np.add.at(sums, at + upper, 1.0)
+                    at += 2
+                    np.add.at(sums, at, (1 / (1 + np.exp(-odds))).astype(np.float64))
         sums = sums.reshape(-1, 3 * PART)
         for parts in np.array_split(np.flatnonzero(sums.any(axis=1)), 16):
             yield _batch(part=parts.astype(np.int32), sums=pa.array([sums[part].tobytes() for part in parts], pa.binary()))
@@ -243,7 +247,7 @@ def _fit(texts: DataFrame, weights: Weights, rounds: int) -> Weights:
         sums = texts.mapInArrow(_followers(weights), "part int, sums binary")
         # One row for each part of the weights at most.
         found = stored(sums.repartition("part").mapInArrow(_steps, "part int, steps binary"), "weights").toArrow()
-        table = np.zeros(((1 << weights.bits) // PART, PART), np.float32)
+        table = np.zeros((weights.size // PART, PART), np.float32)
         for part, steps in zip(found["part"].to_pylist(), found["steps"].to_pylist(), strict=True):
             table[part] = np.frombuffer(steps, np.float32)
         weights = Weights(weights.sizes, weights.bits, [*weights.tables, table.ravel()])

@@ -66,8 +66,8 @@ def test_training_sends_its_sums_in_few_rows():
     assert len(hashes) == sum(map(len, tokens))
     before = entropy_model._features(hashes, counts)[0]
     lower, upper, expected = Counter(), Counter(), Counter()
-    for split, up, odds in weights.splits(hashes, [before]):
-        for at, led, x in zip(weights.places(before, split).tolist(), up.tolist(), odds.tolist(), strict=True):
+    for _, places, up, odds in weights.splits(hashes, [before]):
+        for at, led, x in zip(places[0].tolist(), up.tolist(), odds.tolist(), strict=True):
             (upper if led else lower)[at] += 1
             expected[at] += 1 / (1 + math.exp(-x))
     assert sum(lower.values()) + sum(upper.values()) == splits * len(hashes)
